@@ -8,16 +8,24 @@ rerun never reads or clobbers another run's files, and nothing is ever deleted.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``): a folder on one
+    machine is not shared. A local-mode session runs every task in one process, so
+    when it names no folder a new temporary one is made and set as its checkpoint
+    folder."""
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wordhoard-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
