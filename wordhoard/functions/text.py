@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 # ASCII whitespace: space, tab, newline, vertical tab, form feed, carriage return.
 ASCII_SPACE = r" \t\n\x0B\f\r"
-NOT_LETTER_OR_SPACE = rf"[^A-Za-z{ASCII_SPACE}]"
+# Without the UNICODE_CHARACTER_CLASS flag, Java's \p{Alpha} is exactly [A-Za-z] and
+# \s exactly the six ASCII whitespace characters. Deleting whole runs gives the same
+# text as deleting one character at a time; Java matches these classes several
+# times faster than the equivalent [^A-Za-z ...] ranges.
+NOT_LETTER_OR_SPACE = r"[^\p{Alpha}\s]+"
+NOT_LETTER_OR_BLANK = r"[^\p{Alpha} ]+"
+NOT_LETTER = r"[^\p{Alpha}]+"
 SPACE_RUN = rf"[{ASCII_SPACE}]+"
 LINE_BREAK = r"\r\n|\r|\n"
 
@@ -34,12 +40,12 @@ def clean_line(line: Column | str) -> Column:
     """Word-count cleaning of one line: keep A-Z, a-z and the space character only.
     Case is kept; tabs and every other character are deleted, so words around a tab
     fuse. Runs of spaces are kept as they are."""
-    return F.regexp_replace(col_of(line), r"[^A-Za-z ]", "")
+    return F.regexp_replace(col_of(line), NOT_LETTER_OR_BLANK, "")
 
 
 def line_key(line: Column | str) -> Column:
     """Squash a line into one key of its ASCII letters, spaces removed, case kept."""
-    return F.regexp_replace(col_of(line), r"[^A-Za-z]", "")
+    return F.regexp_replace(col_of(line), NOT_LETTER, "")
 
 
 def split_words(cleaned: Column | str, separator: str = " ") -> Column:
