@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordhoard.sources.workspace import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row position
 
 
@@ -30,12 +32,13 @@ def with_global_rank(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = (
+    laid = checkpointed(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
-        .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    )
+    laid = (
+        laid.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
     )
     sizes = laid.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

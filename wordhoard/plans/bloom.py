@@ -3,11 +3,14 @@
 An evaluation reports how a filter compares with exact membership on a set of
 probes: outcome counts (true/false positives and negatives), their total and the
 empirical rates. The filter is sized from the exact number of distinct words.
+
+Tables read more than once (the vocabulary, per-word split statistics) are
+checkpointed to the shared checkpoint folder: one action sizes the filter from
+them, later ones build and probe it without recomputing their lineage.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from wordhoard.plans.corpus import corpus_files, corpus_index
 from wordhoard.sources.corpus import text_file_lines
 from wordhoard.sources.index_text import index_lines, read_text_lines, write_index_text
 from wordhoard.sources.tables import read_table
-from wordhoard.sources.workspace import fresh_dir
+from wordhoard.sources.workspace import checkpointed, fresh_dir
 
 HOLDOUT_RATE = 0.001
 EXTERNAL_RATE = 0.005
@@ -92,7 +95,7 @@ def bloom_size(spark: SparkSession, folder: str, rates: tuple[float, ...] = (HOL
 def bloom_build(spark: SparkSession, folder: str, p: float = HOLDOUT_RATE) -> DataFrame:
     """The bit table of a filter over the corpus vocabulary: ``slot, bits`` plus
     the filter's ``num_bits`` and ``num_hashes``."""
-    vocab = vocabulary(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = checkpointed(vocabulary(spark, folder))
     _, m, k = _sized(vocab, p)
     bf = BloomFilter.build(vocab, "word", m, k)
     return bf.bits.select("slot", "bits", F.lit(m).alias("num_bits"), F.lit(k).alias("num_hashes"))
@@ -101,7 +104,7 @@ def bloom_build(spark: SparkSession, folder: str, p: float = HOLDOUT_RATE) -> Da
 def bloom_merge(spark: SparkSession, folder: str, p: float = HOLDOUT_RATE, parts: int = 4) -> DataFrame:
     """Filters built separately on `parts` hash-disjoint parts of the vocabulary,
     merged into one; equal to the filter built on the whole vocabulary."""
-    vocab = vocabulary(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = checkpointed(vocabulary(spark, folder))
     _, m, k = _sized(vocab, p)
     part = F.pmod(F.xxhash64("word"), F.lit(parts))
     merged = None
@@ -114,12 +117,8 @@ def bloom_merge(spark: SparkSession, folder: str, p: float = HOLDOUT_RATE, parts
 def bloom_probe(spark: SparkSession, folder: str, p: float = HOLDOUT_RATE) -> DataFrame:
     """``query_id, term, in_filter``: logged query terms probed against a filter
     over the dictionary store's distinct words."""
-    members = (
-        read_table(spark, folder, "dictionary_records")
-        .where(F.col("word").isNotNull())
-        .select("word")
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    members = checkpointed(
+        read_table(spark, folder, "dictionary_records").where(F.col("word").isNotNull()).select("word").distinct()
     )
     _, m, k = _sized(members, p)
     bf = BloomFilter.build(members, "word", m, k)
@@ -161,7 +160,7 @@ def _holdout_row(stats: DataFrame, summary: dict, p: float) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, folder: str, rates: tuple[float, ...], seed: int) -> DataFrame:
-    stats = _word_stats(explode_words(spark, folder), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = checkpointed(_word_stats(explode_words(spark, folder), seed))
     row = stats.agg(
         F.count(F.lit(1)).alias("n_vocabulary"),
         F.sum("n_train").alias("train"),
@@ -191,7 +190,7 @@ def bloom_rate_sweep(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 
 
 def _external(spark: SparkSession, member_lines: DataFrame, folder: str, p: float) -> DataFrame:
-    members = wd.vocabulary(wd.prose_words(member_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    members = checkpointed(wd.vocabulary(wd.prose_words(member_lines)))
     n, m, k = _sized(members, p)
     bf = BloomFilter.build(members, "word", m, k)
     probes = wd.first_n_keys(_probe_keys(spark, folder), n)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordhoard.operators import annotate as an
 from wordhoard.operators import tags as tg
 from wordhoard.operators.validate import tagged_doc_problems
 from wordhoard.sources.tables import read_table
-from wordhoard.sources.workspace import fresh_dir
+from wordhoard.sources.workspace import checkpointed, fresh_dir
 
 VECTOR_DIM = 100
 COUNT_SCHEMA = "pos string, ner string, count bigint"
@@ -23,6 +23,14 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "nlp_samples")
 
 
+def assemble_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``sample_id, begin, end``: each non-empty sample as one document spanning
+    its whole text (end inclusive), the unit the annotators work on."""
+    return an.document_spans(_samples(spark, folder), "sample_id").select(
+        "sample_id", F.col("begin").cast("int"), F.col("end").cast("int")
+    )
+
+
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """``sample_id, idx, token, begin, end`` for every token of every sample."""
     return an.tokenize(_samples(spark, folder), "sample_id")
@@ -44,7 +52,7 @@ def tag_pos(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_ner(spark: SparkSession, folder: str) -> DataFrame:
     """``sample_id, idx, token, ner`` by longest match against the gazetteer."""
-    tokens = an.tokenize(_samples(spark, folder), "sample_id").persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = checkpointed(an.tokenize(_samples(spark, folder), "sample_id"))
     return an.tag_ner(tokens, read_table(spark, folder, "gazetteer"), "sample_id").select(
         "sample_id", "idx", "token", "ner"
     )
@@ -52,12 +60,11 @@ def tag_ner(spark: SparkSession, folder: str) -> DataFrame:
 
 def annotate(spark: SparkSession, texts: DataFrame, folder: str, out: str) -> DataFrame:
     """Annotate `texts` (``sample_id, text``) and write the token table to `out`."""
-    tokens = an.tokenize(texts, "sample_id").persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = checkpointed(an.tokenize(texts, "sample_id"))
     tagged = an.tag_pos(tokens, read_table(spark, folder, "lexicon"))
     tagged = an.embed(tagged, read_table(spark, folder, "word_vectors"), VECTOR_DIM)
     tagged = an.tag_ner(tagged, read_table(spark, folder, "gazetteer"), "sample_id")
     tagged.select("sample_id", "idx", "token", "begin", "end", "vector", "pos", "ner").write.parquet(out)
-    tokens.unpersist()
     return spark.read.schema(TOKEN_TABLE).parquet(out)
 
 

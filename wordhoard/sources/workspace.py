@@ -37,3 +37,11 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path under the shared folder for one run of `job`."""
     return f"{shared_dir(spark)}/wordhoard/{job}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """`df` checkpointed (eagerly, reliably) to the shared checkpoint folder: its
+    rows are written once and later reads start from them, so the lineage is cut
+    and a lost executor costs a re-read, not a recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
