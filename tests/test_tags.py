@@ -77,3 +77,13 @@ def test_dictionary_record_problems(spark):
     assert got == [("r2", "missing_count"), ("r2", "missing_documents"), ("r2", "missing_word"),
                    ("r3", "count_mismatch"), ("r3", "unsorted_documents"),
                    ("r4", "count_mismatch"), ("r4", "unsorted_documents")]
+
+
+def test_raw_pairs_agree_with_counts(spark):
+    df = tagged(spark)
+    raw = {}
+    for r in tg.explode_tag_pairs(df).collect():
+        raw[(r["pos"], r["ner"])] = raw.get((r["pos"], r["ner"]), 0) + 1
+    assert raw == {(r["pos"], r["ner"]): r["count"] for r in tg.pair_counts(df).collect()}
+    aligned = tg.explode_tag_pairs(df, pairing="aligned").count()
+    assert aligned == sum(r["count"] for r in tg.aligned_pair_counts(df).collect())

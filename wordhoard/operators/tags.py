@@ -22,6 +22,18 @@ def _histogram(arr: Column, tag: str, n: str) -> Column:
     )
 
 
+def explode_tag_pairs(tagged: DataFrame, pos: str = "pos_tags", ner: str = "ner_tags", pairing: str = "cartesian") -> DataFrame:
+    """The raw ``pos, ner`` pair rows. Cartesian pairing emits p·q rows for a row
+    of p POS and q NER tags, so use it to inspect small inputs; the counting
+    operators never build these rows."""
+    if pairing == "aligned":
+        ok = F.col(pos).isNotNull() & F.col(ner).isNotNull() & (F.size(pos) == F.size(ner))
+        return tagged.where(ok).select(F.inline(F.arrays_zip(F.col(pos).alias("pos"), F.col(ner).alias("ner"))))
+    if pairing != "cartesian":
+        raise ValueError("pairing must be 'cartesian' or 'aligned'")
+    return tagged.select(F.col(ner).alias("_n"), F.explode(pos).alias("pos")).select("pos", F.explode("_n").alias("ner"))
+
+
 def pair_counts(tagged: DataFrame, pos: str = "pos_tags", ner: str = "ner_tags") -> DataFrame:
     """Cartesian pair counts over rows holding two tag arrays: ``pos, ner, count``.
 
