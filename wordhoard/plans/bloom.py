@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordhoard.operators import words as wd
-from wordhoard.operators.bloom import BloomFilter, outcome_report, size_columns, size_table
+from wordhoard.operators.bloom import BloomFilter, classify, outcome_report, size_columns, size_table
 from wordhoard.operators.search import query_terms
 from wordhoard.plans.corpus import corpus_files, corpus_index
 from wordhoard.sources.corpus import text_file_lines
@@ -140,13 +140,18 @@ def _word_stats(occurrences: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _holdout_row(stats: DataFrame, summary: dict, p: float) -> DataFrame:
-    bits, hashes = size_columns(F.lit(summary["n_vocabulary"]), p)
+def _holdout_filter(stats: DataFrame, n_vocabulary: int, p: float) -> tuple[DataFrame, int, int]:
+    """Held-out probes flagged by a filter on the training words, with m and k."""
+    bits, hashes = size_columns(F.lit(n_vocabulary), p)
     sized = stats.sparkSession.range(1).select(bits.alias("b"), hashes.alias("k")).first()
     m, k = int(sized["b"]), int(sized["k"])
     bf = BloomFilter.build(stats.where(F.col("n_train") > 0), "word", m, k)
     probes = stats.where(F.col("n_test") > 0).select("word", (F.col("n_train") > 0).alias("present"))
-    flagged = probes.join(bf.might_contain(probes, "word"), "word")
+    return probes.join(bf.might_contain(probes, "word"), "word"), m, k
+
+
+def _holdout_row(stats: DataFrame, summary: dict, p: float) -> DataFrame:
+    flagged, m, k = _holdout_filter(stats, summary["n_vocabulary"], p)
     report = outcome_report(flagged)
     return report.select(
         F.lit(float(p)).alias("p"),
@@ -178,6 +183,15 @@ def _holdout(spark: SparkSession, folder: str, rates: tuple[float, ...], seed: i
     return out
 
 
+def classify_outcomes(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, p: float = HOLDOUT_RATE) -> DataFrame:
+    """``word, in_filter, present, outcome`` for every distinct held-out word of the
+    holdout evaluation: truePositives, falsePositives, trueNegatives or
+    falseNegatives."""
+    stats = checkpointed(_word_stats(explode_words(spark, folder), seed))
+    flagged, _, _ = _holdout_filter(stats, stats.count(), p)
+    return classify(flagged).select("word", "in_filter", "present", "outcome")
+
+
 def bloom_holdout_eval(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Filter on a random 70% of word occurrences, probed with the distinct
     held-out words, at rate 0.001: one report row."""
@@ -232,6 +246,7 @@ __all__ = [
     "bloom_probe",
     "bloom_rate_sweep",
     "bloom_size",
+    "classify_outcomes",
     "clean_lines",
     "explode_words",
     "first_n_keys",

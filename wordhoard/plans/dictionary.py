@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wordhoard.operators import search as sr
 from wordhoard.operators.validate import dictionary_record_problems
-from wordhoard.plans.corpus import clean_documents
 from wordhoard.operators.index import distinct_postings
+from wordhoard.plans.corpus import clean_documents, corpus_index
 from wordhoard.sources.dictionary import (
     RECORD_SCHEMA,
     DictionaryStore,
@@ -80,6 +80,14 @@ def search_after_export_load(spark: SparkSession, folder: str) -> DataFrame:
     return sr.match_all_terms(terms, sr.store_postings(store.records()))
 
 
+def sink_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the corpus index's records to a new dictionary store, sorted by word,
+    and return the store's records (``word, count, documents``)."""
+    store = DictionaryStore.create(spark, f"{fresh_dir(spark, 'sink_dictionary')}/store")
+    store.append(corpus_index(spark, folder))
+    return store.records()
+
+
 def lookup_term(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS) -> DataFrame:
     """``record_id, word, count, documents`` of every record of the given words."""
     records = read_table(spark, folder, "dictionary_records")
@@ -135,5 +143,6 @@ __all__ = [
     "load_index_export_rerun",
     "lookup_term",
     "search_after_export_load",
+    "sink_dictionary",
     "validate_dictionary_records",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordhoard.operators import annotate as an
 from wordhoard.operators import tags as tg
 from wordhoard.operators.validate import tagged_doc_problems
-from wordhoard.sources.tables import read_table
+from wordhoard.sources.tables import read_table, table_path
 from wordhoard.sources.workspace import checkpointed, fresh_dir
 
 VECTOR_DIM = 100
@@ -23,6 +23,11 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "nlp_samples")
 
 
+def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The text table to annotate, read with the schema its file declares."""
+    return spark.read.parquet(table_path(folder, "nlp_samples"))
+
+
 def assemble_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``sample_id, begin, end``: each non-empty sample as one document spanning
     its whole text (end inclusive), the unit the annotators work on."""
