@@ -22,3 +22,14 @@ def test_first_n_keys_in_path_and_line_order(spark):
     assert got == [(1, "p1", 0, "k10"), (2, "p1", 1, "k11"), (3, "p1", 2, "k12"), (4, "p2", 0, "k20")]
     assert first_n_keys(keys, 100).count() == 9
     assert first_n_keys(keys, 0).count() == 0
+
+
+def test_first_n_keys_large_n_uses_ranks(spark):
+    from wordhoard.operators import words
+
+    rows = [(f"p{p:03d}", line, "k") for p in range(40) for line in range(400)]
+    keys = spark.createDataFrame(rows, "path string, line_no bigint, line_key string").repartition(7)
+    n = words.TOP_K_LIMIT + 5
+    got = [(r["rank"], r["path"], r["line_no"]) for r in words.first_n_keys(keys, n).collect()]
+    want = [(i + 1, p, line) for i, (p, line, _) in enumerate(sorted(rows)[:n])]
+    assert sorted(got) == want

@@ -170,3 +170,28 @@ def test_store_union_view_and_rerun(spark):
     again = sorted((r["word"], r["count"], tuple(r["documents"])) for r in union_view(store.records()).collect())
     assert again == first
     assert store.lookup(["play"]).count() == 6
+
+
+def test_sharded_records_merge_back(spark):
+    words = [(f"w{i % 7}", f"d{i}.txt") for i in range(300)]
+    postings = spark.createDataFrame(words, "word string, doc string")
+    whole = {(r["word"], tuple(r["documents"])) for r in ix.inverted_index(postings).collect()}
+    sharded = ix.sharded_index(postings, 5)
+    assert sharded.count() > 7 and max(r["count"] for r in sharded.collect()) < 300 // 7 + 1
+    assert {(r["word"], tuple(r["documents"])) for r in union_view(sharded).collect()} == whole
+
+
+def test_refresh_equals_full_build_for_any_cutoff(spark, data_dir):
+    import os
+    from datetime import datetime, timezone
+
+    from wordhoard.plans.corpus import corpus_index, refresh_index
+    from wordhoard.sources.tables import read_table
+
+    folder = os.path.join(data_dir, "odd")
+    full = {(r["word"], r["count"], tuple(r["documents"])) for r in corpus_index(spark, folder).collect()}
+    newsfiles = read_table(spark, folder, "newsfiles")
+    for month in (2, 4, 7, 10):
+        cutoff = datetime(2026, month, 1, tzinfo=timezone.utc)
+        got = refresh_index(spark, newsfiles, cutoff, fresh_dir(spark, "test_refresh"))
+        assert {(r["word"], r["count"], tuple(r["documents"])) for r in got.collect()} == full, cutoff

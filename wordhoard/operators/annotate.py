@@ -31,10 +31,15 @@ def tokenize(texts: DataFrame, id_col: str, text_col: str = "text") -> DataFrame
     begin/end the code-point offsets of the first and last character (inclusive).
 
     The text is cut into tokens and whitespace runs, which together cover it; a
-    running sum of piece lengths per text gives the offsets. One shuffle by text
-    id, and one window sort that also numbers the tokens."""
-    pieces = texts.where(F.col(text_col).isNotNull() & (F.col(text_col) != "")).select(
-        F.col(id_col), F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(PIECE), 0)).alias("pos", "piece")
+    running sum of piece lengths per text gives the offsets. The texts are
+    hash-partitioned by id before they are cut, so the one shuffle moves the
+    compact texts rather than every piece, and the window that numbers the tokens
+    reuses that partitioning."""
+    pieces = (
+        texts.where(F.col(text_col).isNotNull() & (F.col(text_col) != ""))
+        .select(id_col, text_col)
+        .repartition(id_col)
+        .select(F.col(id_col), F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(PIECE), 0)).alias("pos", "piece"))
     )
     is_token = ~F.col("piece").rlike("^[" + ASCII_SPACE + "]")
     w = Window.partitionBy(id_col).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -57,6 +57,21 @@ def inverted_index(postings: DataFrame, word: str = "word", doc: str = "doc") ->
     )
 
 
+def sharded_index(postings: DataFrame, shards: int) -> DataFrame:
+    """Index records with each word's documents split over up to `shards` records
+    by a hash of the document name: ``word, count, documents`` where count is the
+    size of that record's list. A very common word then never needs one record
+    (or one task) holding every document; a store's union view on read merges the
+    shards back into the full list."""
+    shard = F.pmod(F.xxhash64(F.col("doc")), F.lit(int(shards)))
+    return (
+        postings.where(F.col("doc").isNotNull())
+        .groupBy("word", shard.alias("_shard"))
+        .agg(F.sort_array(F.collect_set("doc")).alias("documents"))
+        .select("word", F.size("documents").cast("bigint").alias("count"), "documents")
+    )
+
+
 def index_postings(index: DataFrame) -> DataFrame:
     """The ``word, doc`` pairs of an index table."""
     return index.select("word", F.explode("documents").alias("doc"))

@@ -19,7 +19,7 @@ from wordhoard.operators.bloom import BloomFilter, classify, outcome_report, siz
 from wordhoard.operators.search import query_terms
 from wordhoard.plans.corpus import corpus_files, corpus_index
 from wordhoard.sources.corpus import text_file_lines
-from wordhoard.sources.index_text import index_lines, read_text_lines, write_index_text
+from wordhoard.sources.index_text import read_text_lines, write_index_text
 from wordhoard.sources.tables import read_table
 from wordhoard.sources.workspace import checkpointed, fresh_dir
 
@@ -250,7 +250,6 @@ __all__ = [
     "clean_lines",
     "explode_words",
     "first_n_keys",
-    "index_lines",
     "line_keys",
     "train_test_split",
     "vocabulary",

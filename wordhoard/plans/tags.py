@@ -126,11 +126,16 @@ def filter_jj_org_per(spark: SparkSession, folder: str) -> DataFrame:
     return tg.filter_pairs(tg.pair_counts(_tagged(spark, folder)), "JJ", ["I-ORG", "I-PER"])
 
 
-def tag_pair_report(spark: SparkSession, folder: str) -> DataFrame:
+def tag_pair_report(spark: SparkSession, folder: str, pairing: str = "cartesian") -> DataFrame:
     """Counts over externally tagged documents, stored once, with the side reports
-    written from the stored counts; returns the counts."""
+    written from the stored counts; returns the counts. `pairing` is 'cartesian'
+    (every POS tag of a row with every NER tag of that row) or 'aligned' (the i-th
+    tags of each token)."""
+    if pairing not in ("cartesian", "aligned"):
+        raise ValueError("pairing must be 'cartesian' or 'aligned'")
     run = fresh_dir(spark, "tag_pair_report")
-    tg.pair_counts(_tagged(spark, folder)).write.parquet(f"{run}/counts")
+    counter = tg.pair_counts if pairing == "cartesian" else tg.aligned_pair_counts
+    counter(_tagged(spark, folder)).write.parquet(f"{run}/counts")
     counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{run}/counts")
     _reports(spark, counts, run)
     return counts
