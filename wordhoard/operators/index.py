@@ -116,3 +116,28 @@ def colliding_names(latest: DataFrame) -> DataFrame:
         )
         .where(F.col("n_paths") >= 2)
     )
+
+
+def redeliveries(newsfiles: DataFrame) -> DataFrame:
+    """Paths landed at two or more distinct times: ``path, n_deliveries,
+    n_contents, first_landed_at, last_landed_at``. n_contents counts distinct
+    non-null contents (compared by SHA-256); more than one means the file was
+    edited, which an index refresh must replace."""
+    return (
+        newsfiles.select("path", "landed_at", F.sha2(F.col("content"), 256).alias("digest"))
+        .groupBy("path")
+        .agg(
+            F.count_distinct("landed_at").alias("n_deliveries"),
+            F.count_distinct("digest").alias("n_contents"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        .where(F.col("n_deliveries") >= 2)
+        .select(
+            "path",
+            F.col("n_deliveries").cast("bigint"),
+            F.col("n_contents").cast("bigint"),
+            "first_landed_at",
+            "last_landed_at",
+        )
+    )

@@ -82,6 +82,11 @@ def colliding_document_names(spark: SparkSession, folder: str) -> DataFrame:
     return ix.colliding_names(corpus_files(spark, folder))
 
 
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths delivered more than once, with how many distinct contents they had."""
+    return ix.redeliveries(read_table(spark, folder, "newsfiles"))
+
+
 def export_index_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the index as text lines 'word, count, doc1, ...' in word order to a
     fresh folder (overwriting), and return the lines with their numbers:
