@@ -1,4 +1,4 @@
--- The reference example query answered against the corpus index.
+-- The example query play soccer answered against the corpus index.
 WITH latest AS (
     SELECT path, regexp_extract(path, '[^/]*$') AS doc, content AS text, landed_at
     FROM (
