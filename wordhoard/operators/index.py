@@ -77,13 +77,20 @@ def index_postings(index: DataFrame) -> DataFrame:
     return index.select("word", F.explode("documents").alias("doc"))
 
 
-def top_words(index: DataFrame, k: int = 20) -> DataFrame:
-    """The k words in the most documents, ties by word: ``rank, word, count``.
+def document_frequency(postings: DataFrame) -> DataFrame:
+    """``word, count``: the number of distinct documents per word, without building
+    the document lists."""
+    return postings.select("word", "doc").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def top_words(frequencies: DataFrame, k: int = 20) -> DataFrame:
+    """The k words in the most documents, ties by word: ``rank, word, count``,
+    from any frame with ``word, count`` (an index or `document_frequency`).
 
     ``orderBy().limit()`` plans as a top-k (each task keeps k rows), and the rank
     is numbered over those k rows only.
     """
-    top = index.select("word", "count").orderBy(F.desc("count"), F.asc("word")).limit(k)
+    top = frequencies.select("word", "count").orderBy(F.desc("count"), F.asc("word")).limit(k)
     return _number(top, [F.desc("count"), F.asc("word")]).select("rank", "word", "count")
 
 
