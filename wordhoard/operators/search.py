@@ -65,6 +65,14 @@ def match_all_terms(terms: DataFrame, postings: DataFrame) -> DataFrame:
     return sets.select("query_id", "term_key").join(hits, "term_key").select("query_id", "doc")
 
 
+def match_all_terms_in_records(terms: DataFrame, records: DataFrame) -> DataFrame:
+    """``query_id, doc`` answered from dictionary records (``word, documents``).
+    Records are narrowed to the queried words before their document lists are
+    exploded, so a large store is filtered on one column before any expansion."""
+    wanted = terms.select(F.col("term").alias("word")).distinct()
+    return match_all_terms(terms, store_postings(records.join(wanted, "word", "left_semi")))
+
+
 def store_postings(records: DataFrame) -> DataFrame:
     """``word, doc`` pairs named by dictionary records; null words and null
     document lists name nothing. Pairs may repeat."""

@@ -77,7 +77,7 @@ def search_after_export_load(spark: SparkSession, folder: str) -> DataFrame:
     store = DictionaryStore.create(spark, f"{run}/store", base=read_table(spark, folder, "dictionary_records"))
     load_exports(spark, read_table(spark, folder, "index_exports"), store, run)
     terms = sr.query_terms(read_table(spark, folder, "search_queries"))
-    return sr.match_all_terms(terms, sr.store_postings(store.records()))
+    return sr.match_all_terms_in_records(terms, store.records())
 
 
 def sink_dictionary(spark: SparkSession, folder: str) -> DataFrame:
