@@ -118,6 +118,45 @@ class BloomFilter:
         )
 
 
+def _family_positions(df: DataFrame, key: str, filters: Column, keep: list[str]) -> DataFrame:
+    """``*keep, f, x``: every key's distinct bit positions in every filter (f, m, k)
+    of `filters`. The hash halves are taken once per key, then each key row is
+    repeated per filter and its positions generated as for a single filter."""
+    h = F.md5(F.col(key))
+    halves = df.select(
+        *keep,
+        F.conv(F.substring(h, 1, 15), 16, 10).cast("bigint").alias("_a"),
+        F.conv(F.substring(h, 16, 15), 16, 10).cast("bigint").alias("_b"),
+    )
+    per_filter = halves.select(*keep, "_a", "_b", F.inline(filters))
+    m = F.col("m")
+    am, bm = F.pmod(F.col("_a"), m), F.pmod(F.col("_b"), m)
+    seq = F.sequence(F.lit(0).cast("bigint"), F.col("k") - 1)
+    xs = F.array_distinct(F.transform(seq, lambda i: F.pmod(am + i * bm, m)))
+    return per_filter.select(*keep, "f", F.explode(xs).alias("x"))
+
+
+def filter_family_flags(
+    members: DataFrame, probes: DataFrame, key: str, sizes: list[tuple[int, int]], out: str = "in_filter"
+) -> DataFrame:
+    """Build one filter per (num_bits, num_hashes) in `sizes` over the same members
+    and probe them all in one pass: ``f, <key>, <out>`` with f the index in `sizes`.
+
+    Positions carry their filter index, so a single aggregate builds every bit table
+    (keyed by filter and slot) and a single join probes them."""
+    filters = F.array(
+        *[F.struct(F.lit(i).alias("f"), F.lit(int(m)).cast("bigint").alias("m"), F.lit(int(k)).cast("bigint").alias("k"))
+          for i, (m, k) in enumerate(sizes)]
+    )
+    member_pos = _family_positions(members.where(F.col(key).isNotNull()), key, filters, [])
+    bits = member_pos.groupBy("f", _slot("x").alias("slot")).agg(F.bit_or(_mask("x")).alias("bits"))
+    distinct = probes.where(F.col(key).isNotNull()).select(key).distinct()
+    probe_pos = _family_positions(distinct, key, filters, [key])
+    probe_pos = probe_pos.select("f", key, _slot("x").alias("slot"), _mask("x").alias("mask"))
+    hit = F.coalesce((F.col("bits").bitwiseAND(F.col("mask"))) != 0, F.lit(False))
+    return probe_pos.join(bits, ["f", "slot"], "left").groupBy("f", key).agg(F.bool_and(hit).alias(out))
+
+
 def classify(probes: DataFrame, flagged: str = "in_filter", present: str = "present") -> DataFrame:
     """Adds ``outcome``: truePositives, falsePositives, trueNegatives, falseNegatives."""
     f, p = F.col(flagged), F.col(present)
@@ -130,14 +169,19 @@ def classify(probes: DataFrame, flagged: str = "in_filter", present: str = "pres
     )
 
 
-def outcome_report(probes: DataFrame, flagged: str = "in_filter", present: str = "present") -> DataFrame:
-    """One row: the four outcome counts (0 when absent), their total and the rates.
+def outcome_report(
+    probes: DataFrame, flagged: str = "in_filter", present: str = "present", by: list[str] | None = None
+) -> DataFrame:
+    """One row (per group of `by`, if given): the four outcome counts (0 when
+    absent), their total and the rates.
 
     fp_rate and fn_rate divide by the total number of probes; fp_rate_negatives
     divides false positives by all absent probes. Each rate is 0.0 when its
     denominator is 0."""
     f, p = F.col(flagged), F.col(present)
-    counts = probes.agg(
+    keys = list(by or [])
+    grouped = probes.groupBy(*keys) if keys else probes
+    counts = grouped.agg(
         F.count_if(f & p).alias("true_positives"),
         F.count_if(f & ~p).alias("false_positives"),
         F.count_if(~f & ~p).alias("true_negatives"),
@@ -151,6 +195,7 @@ def outcome_report(probes: DataFrame, flagged: str = "in_filter", present: str =
         return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
     return counts.select(
+        *keys,
         tp.alias("true_positives"),
         fp.alias("false_positives"),
         tn.alias("true_negatives"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordhoard.operators import words as wd
-from wordhoard.operators.bloom import BloomFilter, classify, outcome_report, size_columns, size_table
+from wordhoard.operators.bloom import BloomFilter, classify, filter_family_flags, outcome_report, size_columns, size_table
 from wordhoard.operators.search import query_terms
 from wordhoard.plans.corpus import corpus_files, corpus_index
 from wordhoard.sources.corpus import text_file_lines
@@ -165,22 +165,39 @@ def _holdout_row(stats: DataFrame, summary: dict, p: float) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, folder: str, rates: tuple[float, ...], seed: int) -> DataFrame:
+    """Holdout reports for several rates over one split: the filters for all rates
+    are built by one aggregate and probed by one join."""
     stats = checkpointed(_word_stats(explode_words(spark, folder), seed))
-    row = stats.agg(
+    summary = stats.agg(
         F.count(F.lit(1)).alias("n_vocabulary"),
-        F.sum("n_train").alias("train"),
-        F.sum("n_test").alias("test"),
+        F.coalesce(F.sum("n_train"), F.lit(0)).alias("train"),
+        F.coalesce(F.sum("n_test"), F.lit(0)).alias("test"),
+    )
+    sized = summary.select(
+        "n_vocabulary", "train", "test",
+        *[c.alias(f"{name}{i}") for i, p in enumerate(rates) for name, c in zip(("m", "k"), size_columns(F.col("n_vocabulary"), p))],
     ).first()
-    summary = {
-        "n_vocabulary": int(row["n_vocabulary"]),
-        "train": int(row["train"] or 0),
-        "test": int(row["test"] or 0),
-    }
-    out = None
-    for p in rates:
-        one = _holdout_row(stats, summary, p)
-        out = one if out is None else out.unionByName(one)
-    return out
+    sizes = [(int(sized[f"m{i}"]), int(sized[f"k{i}"])) for i in range(len(rates))]
+    members = stats.where(F.col("n_train") > 0).select("word")
+    probes = stats.where(F.col("n_test") > 0).select("word", (F.col("n_train") > 0).alias("present"))
+    flags = filter_family_flags(members, probes, "word", sizes)
+    flagged = probes.join(flags, "word")
+    params = spark.createDataFrame(
+        [(i, float(p), m, k) for i, (p, (m, k)) in enumerate(zip(rates, sizes))],
+        "f int, p double, num_bits bigint, num_hashes bigint",
+    )
+    # every rate has the same probes, so no rate lacks a group
+    per_rate = outcome_report(flagged, by=["f"])
+    return params.join(per_rate, "f").select(
+        "p",
+        F.lit(int(sized["n_vocabulary"])).cast("bigint").alias("n_vocabulary"),
+        "num_bits",
+        "num_hashes",
+        F.lit(int(sized["train"])).cast("bigint").alias("train_occurrences"),
+        F.lit(int(sized["test"])).cast("bigint").alias("test_occurrences"),
+        "true_positives", "false_positives", "true_negatives", "false_negatives",
+        "total", "fp_rate", "fn_rate", "fp_rate_negatives",
+    )
 
 
 def classify_outcomes(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, p: float = HOLDOUT_RATE) -> DataFrame:
