@@ -150,20 +150,6 @@ def _holdout_filter(stats: DataFrame, n_vocabulary: int, p: float) -> tuple[Data
     return probes.join(bf.might_contain(probes, "word"), "word"), m, k
 
 
-def _holdout_row(stats: DataFrame, summary: dict, p: float) -> DataFrame:
-    flagged, m, k = _holdout_filter(stats, summary["n_vocabulary"], p)
-    report = outcome_report(flagged)
-    return report.select(
-        F.lit(float(p)).alias("p"),
-        F.lit(summary["n_vocabulary"]).cast("bigint").alias("n_vocabulary"),
-        F.lit(m).cast("bigint").alias("num_bits"),
-        F.lit(k).cast("bigint").alias("num_hashes"),
-        F.lit(summary["train"]).cast("bigint").alias("train_occurrences"),
-        F.lit(summary["test"]).cast("bigint").alias("test_occurrences"),
-        *report.columns,
-    )
-
-
 def _holdout(spark: SparkSession, folder: str, rates: tuple[float, ...], seed: int) -> DataFrame:
     """Holdout reports for several rates over one split: the filters for all rates
     are built by one aggregate and probed by one join."""
