@@ -98,3 +98,44 @@ def crosstab(counts: DataFrame, ner_values: list[str] | None = None) -> DataFram
         seen[key] = seen.get(key, 0) + 1
         names.append(name if seen[key] == 1 else f"{name}#{seen[key]}")
     return wide.toDF(*names).fillna(0, subset=names[1:])
+
+
+def tagger_agreement(tagged: DataFrame) -> DataFrame:
+    """How often two tagger versions agree on the same documents:
+    ``tagger_a, tagger_b, n_docs, n_tokens, pos_agreement, ner_agreement``.
+
+    Per document and tagger only the latest tagging counts (exact copies are one
+    row), so each document gives at most one pair per two tagger versions: the
+    self-join on the document is bounded by the number of tagger versions, not by
+    the data. Tokens are
+    compared position by position where both taggings have the same tokens and
+    tag arrays of that length; the agreements are shares of those tokens."""
+    latest = tagged.groupBy("doc_id", "tagger").agg(
+        F.max_by(F.struct("tokens", "pos_tags", "ner_tags"), "tagged_at").alias("t")
+    )
+    a = latest.select("doc_id", F.col("tagger").alias("tagger_a"), F.col("t").alias("ta"))
+    b = latest.select("doc_id", F.col("tagger").alias("tagger_b"), F.col("t").alias("tb"))
+    pairs = a.join(b, "doc_id").where(F.col("tagger_a") < F.col("tagger_b"))
+    n = F.size("ta.tokens")
+    comparable = (
+        (F.col("ta.tokens") == F.col("tb.tokens"))
+        & (F.size("ta.pos_tags") == n) & (F.size("tb.pos_tags") == n)
+        & (F.size("ta.ner_tags") == n) & (F.size("tb.ner_tags") == n)
+    )
+
+    def same(x, y):
+        return F.size(F.filter(F.zip_with(x, y, lambda u, v: u.eqNullSafe(v)), lambda z: z))
+
+    per_doc = pairs.select(
+        "tagger_a",
+        "tagger_b",
+        F.when(comparable, n).otherwise(0).alias("n_tok"),
+        F.when(comparable, same(F.col("ta.pos_tags"), F.col("tb.pos_tags"))).otherwise(0).alias("pos_same"),
+        F.when(comparable, same(F.col("ta.ner_tags"), F.col("tb.ner_tags"))).otherwise(0).alias("ner_same"),
+    )
+    return per_doc.groupBy("tagger_a", "tagger_b").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.sum("n_tok").cast("bigint").alias("n_tokens"),
+        F.coalesce(F.try_divide(F.sum("pos_same").cast("double"), F.sum("n_tok").cast("double")), F.lit(0.0)).alias("pos_agreement"),
+        F.coalesce(F.try_divide(F.sum("ner_same").cast("double"), F.sum("n_tok").cast("double")), F.lit(0.0)).alias("ner_agreement"),
+    )

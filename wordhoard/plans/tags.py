@@ -146,6 +146,11 @@ def pos_ner_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return tg.crosstab(tg.pair_counts(_tagged(spark, folder)))
 
 
+def tagger_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement of the tagger versions on the documents both tagged."""
+    return tg.tagger_agreement(_tagged(spark, folder))
+
+
 def validate_tagged_docs(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, tagger, tagged_at, problem`` via a quarantine table."""
     run = fresh_dir(spark, "validate_tagged")
