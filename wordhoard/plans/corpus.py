@@ -89,8 +89,8 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_index_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the index as text lines 'word, count, doc1, ...' in word order to a
-    fresh folder (overwriting), and return the lines with their numbers:
-    ``line_no, value``."""
+    new folder, which then holds exactly this export, and return the lines with
+    their numbers: ``line_no, value``."""
     run = fresh_dir(spark, "index_text")
     index_path = f"{run}/index"
     corpus_index(spark, folder).write.parquet(index_path)
