@@ -94,3 +94,27 @@ def test_embed_zero_for_unknown(spark):
     vec = spark.createDataFrame([("the", [1.5, 2.0]), ("nul", None), ("Zzz", [9.0, 9.0])], "word string, vector array<float>")
     got = [r["vector"] for r in an.embed(df, vec, dim=2).orderBy("idx").collect()]
     assert got == [[1.5, 2.0], [0.0, 0.0], [0.0, 0.0]]
+
+
+def test_report_and_token_table_laws(spark, data_dir):
+    import os
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from wordhoard.plans import tags
+
+    folder = os.path.join(data_dir, "sf0.001")
+    tokens = tags.annotate_tokens(spark, folder)
+    per_sample = tokens.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"), F.max("idx").alias("top"))
+    assert per_sample.where(F.col("top") != F.col("n") - 1).count() == 0
+    w = Window.partitionBy("sample_id").orderBy("idx")
+    overlaps = tokens.withColumn("prev_end", F.lag("end").over(w)).where(
+        (F.col("begin") <= F.col("prev_end")) | (F.col("end") < F.col("begin")))
+    assert overlaps.count() == 0
+    assert tokens.where(F.size("vector") != 100).count() == 0
+    counts = tags.pos_ner_report(spark, folder)
+    total = counts.agg(F.sum("count")).first()[0]
+    assert total == per_sample.agg(F.sum(F.col("n") * F.col("n"))).first()[0]
+    pos_only = {r["pos"] for r in tags.tag_pos(spark, folder).select("pos").distinct().collect()}
+    assert {r["pos"] for r in counts.select("pos").distinct().collect()} == pos_only

@@ -90,7 +90,8 @@ def pos_ner_report(spark: SparkSession, folder: str) -> DataFrame:
     """Annotate the samples once, store the Cartesian POS-by-NER counts, write the
     top 20, the two filtered views and the crosstab, and return the counts."""
     run = fresh_dir(spark, "pos_ner_report")
-    tokens = annotate(spark, _samples(spark, folder).select("sample_id", "text"), folder, f"{run}/tokens")
+    texts = scan_parquet(spark, folder).select("sample_id", "text")
+    tokens = annotate(spark, texts, folder, f"{run}/tokens")
     tg.token_pair_counts(tokens, "sample_id").write.parquet(f"{run}/counts")
     counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{run}/counts")
     _reports(spark, counts, run)
@@ -135,7 +136,9 @@ def tag_pair_report(spark: SparkSession, folder: str, pairing: str = "cartesian"
         raise ValueError("pairing must be 'cartesian' or 'aligned'")
     run = fresh_dir(spark, "tag_pair_report")
     counter = tg.pair_counts if pairing == "cartesian" else tg.aligned_pair_counts
-    counter(_tagged(spark, folder)).write.parquet(f"{run}/counts")
+    # read with the schema the file declares: only the two tag arrays are used
+    tagged = spark.read.parquet(table_path(folder, "tagged_docs"))
+    counter(tagged).write.parquet(f"{run}/counts")
     counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{run}/counts")
     _reports(spark, counts, run)
     return counts
