@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from wordhoard.functions.text import clean_document, clean_line, line_key, search_terms, split_lines
+from wordhoard.functions.text import clean_document, clean_line, line_key, split_lines
 from wordhoard.operators import index as ix
 from wordhoard.operators import search as sr
 from wordhoard.operators.words import cleaned_lines, line_keys, line_words
