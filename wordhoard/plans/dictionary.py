@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordhoard.operators import search as sr
 from wordhoard.operators.validate import dictionary_record_problems
 from wordhoard.operators.index import distinct_postings
-from wordhoard.plans.corpus import clean_documents, corpus_index
+from wordhoard.plans.corpus import clean_documents, corpus_index, corpus_postings
 from wordhoard.sources.dictionary import (
     RECORD_SCHEMA,
     DictionaryStore,
@@ -88,6 +88,34 @@ def sink_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return store.records()
 
 
+def index_export_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """For every loadable legacy index line (copies of a line count once):
+    ``export_file, line_no, word, count, n_documents, count_matches,
+    n_unknown_documents``. n_documents counts distinct names; count_matches says
+    whether the stored count equals it; n_unknown_documents counts distinct names
+    that are no document of the current corpus."""
+    lines = loaded_records(parse_index_lines(read_table(spark, folder, "index_exports"))).dropDuplicates(
+        ["export_file", "line_no"]
+    )
+    corpus_docs = corpus_postings(spark, folder).select("doc").distinct()
+    names = lines.select("export_file", "line_no", F.explode(F.array_distinct("documents")).alias("doc"))
+    unknown = (
+        names.join(corpus_docs, "doc", "left_anti")
+        .groupBy("export_file", "line_no")
+        .agg(F.count(F.lit(1)).alias("n_unknown"))
+    )
+    n_docs = F.size(F.array_distinct("documents")).cast("bigint")
+    return lines.join(unknown, ["export_file", "line_no"], "left").select(
+        "export_file",
+        "line_no",
+        "word",
+        "count",
+        n_docs.alias("n_documents"),
+        (F.col("count").cast("bigint") == n_docs).alias("count_matches"),
+        F.coalesce("n_unknown", F.lit(0)).cast("bigint").alias("n_unknown_documents"),
+    )
+
+
 def lookup_term(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS) -> DataFrame:
     """``record_id, word, count, documents`` of every record of the given words."""
     records = read_table(spark, folder, "dictionary_records")
