@@ -87,6 +87,20 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return ix.redeliveries(read_table(spark, folder, "newsfiles"))
 
 
+def late_landed_files(spark: SparkSession, folder: str, min_delay_hours: float = 168.0) -> DataFrame:
+    """Deliveries that landed at least `min_delay_hours` (default one week) after
+    the file's modification time: ``path, newsgroup, modified_at, landed_at,
+    delay_hours``, copies of a delivery once. A refresh keyed by modification time
+    would miss these files; the landing-time refresh does not."""
+    delay = (F.unix_micros("landed_at") - F.unix_micros("modified_at")) / F.lit(3_600_000_000.0)
+    return (
+        read_table(spark, folder, "newsfiles")
+        .select("path", "newsgroup", "modified_at", "landed_at", delay.alias("delay_hours"))
+        .where(F.col("delay_hours") >= F.lit(float(min_delay_hours)))
+        .dropDuplicates(["path", "landed_at"])
+    )
+
+
 def export_index_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the index as text lines 'word, count, doc1, ...' in word order to a
     new folder, which then holds exactly this export, and return the lines with
