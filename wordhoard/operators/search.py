@@ -4,6 +4,7 @@ A query matches a document when every one of its distinct terms has the document
 among its postings. Queries are answered as a table, not one at a time: queries
 with the same term set are answered once and the answer is joined back to each
 query id, so a query repeated thousands of times in a log costs one evaluation.
+Each term set starts from the postings of its rarest term.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordhoard.functions.text import clean_document, search_terms, split_words
+from wordhoard.sources.workspace import checkpointed
 
 # Terms never hold ASCII whitespace, so a space-joined sorted term list is an exact
 # key for the term set.
@@ -41,8 +43,12 @@ def match_all_terms(terms: DataFrame, postings: DataFrame) -> DataFrame:
     """``query_id, doc`` for every document holding all terms of its query.
 
     `terms` is ``query_id, term`` (distinct per query); `postings` is ``word, doc``
-    and may repeat pairs. Three shuffles in all: the term-set grouping, the join of
-    distinct term sets with the postings of their terms, and the join back to ids.
+    and may repeat pairs. Each distinct term set is answered once, rarest term
+    first: its candidate documents are the postings of its rarest term, and each
+    candidate is checked against the set's other terms by a semi-join on
+    ``(word, doc)``. The work per set is bounded by its rarest term's postings
+    rather than by its most common one, and the check is keyed by word and
+    document, so a word found in most documents does not gather in one task.
     """
     sets = terms.groupBy("query_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     sets = sets.select(
@@ -54,14 +60,29 @@ def match_all_terms(terms: DataFrame, postings: DataFrame) -> DataFrame:
     distinct_sets = sets.select("term_key", "n_terms", "terms").dropDuplicates(["term_key"])
     set_terms = distinct_sets.select("term_key", "n_terms", F.explode("terms").alias("term"))
     wanted = set_terms.select(F.col("term").alias("word")).distinct()
-    term_docs = postings.join(wanted, "word", "left_semi").select("word", "doc").distinct()
-    hits = (
-        set_terms.join(term_docs, set_terms["term"] == term_docs["word"])
+    # The postings of the queried words are read three times below (frequencies,
+    # candidates, checks); they are checkpointed once instead of recomputed.
+    term_docs = checkpointed(postings.join(wanted, "word", "left_semi").select("word", "doc").distinct())
+
+    frequency = term_docs.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    ranked = set_terms.join(frequency, set_terms["term"] == frequency["word"], "left").select(
+        "term_key", "n_terms", "term", F.coalesce("df", F.lit(0)).alias("df")
+    )
+    rarest = ranked.groupBy("term_key", "n_terms").agg(F.min_by("term", F.struct("df", "term")).alias("rare"))
+    candidates = rarest.join(term_docs, rarest["rare"] == term_docs["word"]).select("term_key", "n_terms", "doc")
+    single = candidates.where(F.col("n_terms") == 1).select("term_key", "doc")
+
+    others = set_terms.join(rarest.select("term_key", "rare"), "term_key").where(F.col("term") != F.col("rare"))
+    checks = (
+        candidates.where(F.col("n_terms") > 1)
+        .join(others.select("term_key", F.col("term").alias("word")), "term_key")
+        .join(term_docs, ["word", "doc"], "left_semi")
         .groupBy("term_key", "n_terms", "doc")
         .agg(F.count(F.lit(1)).alias("n_hit"))
-        .where(F.col("n_hit") == F.col("n_terms"))
+        .where(F.col("n_hit") == F.col("n_terms") - 1)
         .select("term_key", "doc")
     )
+    hits = single.unionByName(checks)
     return sets.select("query_id", "term_key").join(hits, "term_key").select("query_id", "doc")
 
 
