@@ -68,14 +68,19 @@ def match_all_terms(terms: DataFrame, postings: DataFrame) -> DataFrame:
     ranked = set_terms.join(frequency, set_terms["term"] == frequency["word"], "left").select(
         "term_key", "n_terms", "term", F.coalesce("df", F.lit(0)).alias("df")
     )
-    rarest = ranked.groupBy("term_key", "n_terms").agg(F.min_by("term", F.struct("df", "term")).alias("rare"))
-    candidates = rarest.join(term_docs, rarest["rare"] == term_docs["word"]).select("term_key", "n_terms", "doc")
+    rarest = ranked.groupBy("term_key", "n_terms").agg(
+        F.min_by("term", F.struct("df", "term")).alias("rare"),
+        F.collect_list("term").alias("all_terms"),
+    )
+    # Each candidate carries the set's other terms, so checking it needs no join on
+    # the set key: a term set shared by many queries does not gather in one task.
+    candidates = rarest.join(term_docs, rarest["rare"] == term_docs["word"]).select(
+        "term_key", "n_terms", "doc", F.array_remove("all_terms", F.col("rare")).alias("others")
+    )
     single = candidates.where(F.col("n_terms") == 1).select("term_key", "doc")
-
-    others = set_terms.join(rarest.select("term_key", "rare"), "term_key").where(F.col("term") != F.col("rare"))
     checks = (
         candidates.where(F.col("n_terms") > 1)
-        .join(others.select("term_key", F.col("term").alias("word")), "term_key")
+        .select("term_key", "n_terms", "doc", F.explode("others").alias("word"))
         .join(term_docs, ["word", "doc"], "left_semi")
         .groupBy("term_key", "n_terms", "doc")
         .agg(F.count(F.lit(1)).alias("n_hit"))
