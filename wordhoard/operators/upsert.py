@@ -33,13 +33,20 @@ def file_table(files: DataFrame) -> DataFrame:
 
 def merge_files(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """The file table after incoming versions: per path, the newest landed_at wins.
-    Equal landed_at means an identical copy, so ties need no rule."""
-    both = current.unionByName(incoming)
-    return (
-        both.groupBy("path")
+    Equal landed_at means an identical copy, so ties need no rule.
+
+    Only the changed paths are grouped: rows of untouched paths pass through an
+    anti-join with the changed path list (small per batch, broadcast when Spark
+    measures it small), so the bulk of the table is never shuffled."""
+    changed = incoming.select("path").distinct()
+    untouched = current.join(changed, "path", "left_anti")
+    contenders = current.join(changed, "path", "left_semi").unionByName(incoming)
+    winners = (
+        contenders.groupBy("path")
         .agg(F.max_by(F.struct("landed_at", "doc", "words"), "landed_at").alias("v"))
         .select("path", "v.landed_at", "v.doc", "v.words")
     )
+    return untouched.unionByName(winners)
 
 
 def affected_words(current: DataFrame, incoming: DataFrame) -> DataFrame:
