@@ -1,2 +1,2 @@
 -- The text table as stored.
-SELECT * FROM nlp_samples
+SELECT sample_id, text, source, timezone('UTC', collected_at) AS collected_at FROM nlp_samples

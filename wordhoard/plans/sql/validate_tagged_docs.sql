@@ -1,5 +1,5 @@
 -- Problems of externally tagged documents.
-SELECT doc_id, tagger, tagged_at, problem
+SELECT doc_id, tagger, timezone('UTC', tagged_at) AS tagged_at, problem
 FROM (
     SELECT doc_id, tagger, tagged_at,
            unnest(list_filter([
