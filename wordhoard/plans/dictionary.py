@@ -145,7 +145,7 @@ def duplicate_dictionary_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def dictionary_drift(spark: SparkSession, folder: str) -> DataFrame:
     """``word, doc, side``: postings only the store has ('store_only') or only the
-    corpus has ('corpus_only'). One shuffle: both sides are tagged, unioned and
+    corpus has ('corpus_only'). The comparison takes one shuffle: both sides are tagged, unioned and
     grouped by pair."""
     store = sr.store_postings(read_table(spark, folder, "dictionary_records")).select(
         "word", "doc", F.lit(True).alias("in_store"), F.lit(False).alias("in_corpus")
