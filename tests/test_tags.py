@@ -87,3 +87,23 @@ def test_raw_pairs_agree_with_counts(spark):
     assert raw == {(r["pos"], r["ner"]): r["count"] for r in tg.pair_counts(df).collect()}
     aligned = tg.explode_tag_pairs(df, pairing="aligned").count()
     assert aligned == sum(r["count"] for r in tg.aligned_pair_counts(df).collect())
+
+
+def test_totals_on_the_tagged_documents(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from wordhoard.plans import tags as plans
+
+    tagged = plans._tagged(spark, sf001)
+    counts = tg.pair_counts(tagged)
+    total = counts.agg(F.sum("count")).first()[0]
+    expected = tagged.select(
+        (F.coalesce(F.size("pos_tags"), F.lit(0)).cast("bigint") * F.coalesce(F.size("ner_tags"), F.lit(0))).alias("pq")
+    ).where(F.col("pq") > 0).agg(F.sum("pq")).first()[0]
+    assert total == expected
+    cross = tg.crosstab(counts)
+    cells = sum(sum(v for k, v in r.asDict().items() if k != "pos_ner") for r in cross.collect())
+    assert cells == total
+    aligned = tg.aligned_pair_counts(tagged).agg(F.sum("count")).first()[0]
+    ok = F.col("pos_tags").isNotNull() & F.col("ner_tags").isNotNull() & (F.size("pos_tags") == F.size("ner_tags"))
+    assert aligned == tagged.where(ok).agg(F.sum(F.size("pos_tags"))).first()[0]
