@@ -118,3 +118,18 @@ def test_report_and_token_table_laws(spark, data_dir):
     assert total == per_sample.agg(F.sum(F.col("n") * F.col("n"))).first()[0]
     pos_only = {r["pos"] for r in tags.tag_pos(spark, folder).select("pos").distinct().collect()}
     assert {r["pos"] for r in counts.select("pos").distinct().collect()} == pos_only
+
+
+def test_report_aligned_pairing_counts_tokens(spark, data_dir):
+    import os
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from wordhoard.plans import tags
+
+    folder = os.path.join(data_dir, "sf0.001")
+    aligned = tags.pos_ner_report(spark, folder, pairing="aligned")
+    assert aligned.agg(F.sum("count")).first()[0] == tags.tokenize(spark, folder).count()
+    with pytest.raises(ValueError):
+        tags.pos_ner_report(spark, folder, pairing="other")

@@ -86,13 +86,21 @@ def _reports(spark: SparkSession, counts: DataFrame, run: str) -> None:
     tg.crosstab(counts).write.parquet(f"{run}/crosstab")
 
 
-def pos_ner_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Annotate the samples once, store the Cartesian POS-by-NER counts, write the
-    top 20, the two filtered views and the crosstab, and return the counts."""
+def pos_ner_report(spark: SparkSession, folder: str, pairing: str = "cartesian") -> DataFrame:
+    """Annotate the samples once, store the POS-by-NER counts, write the top 20, the
+    two filtered views and the crosstab, and return the counts. `pairing` is
+    'cartesian' (every POS tag of a sample with every entity tag of that sample) or
+    'aligned' (the two tags of each token)."""
+    if pairing not in ("cartesian", "aligned"):
+        raise ValueError("pairing must be 'cartesian' or 'aligned'")
     run = fresh_dir(spark, "pos_ner_report")
     texts = scan_parquet(spark, folder).select("sample_id", "text")
     tokens = annotate(spark, texts, folder, f"{run}/tokens")
-    tg.token_pair_counts(tokens, "sample_id").write.parquet(f"{run}/counts")
+    if pairing == "cartesian":
+        counts = tg.token_pair_counts(tokens, "sample_id")
+    else:
+        counts = tokens.groupBy("pos", "ner").agg(F.count(F.lit(1)).alias("count"))
+    counts.write.parquet(f"{run}/counts")
     counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{run}/counts")
     _reports(spark, counts, run)
     return counts
