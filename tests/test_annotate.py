@@ -133,3 +133,19 @@ def test_report_aligned_pairing_counts_tokens(spark, data_dir):
     assert aligned.agg(F.sum("count")).first()[0] == tags.tokenize(spark, folder).count()
     with pytest.raises(ValueError):
         tags.pos_ner_report(spark, folder, pairing="other")
+
+
+def test_tag_ner_on_long_overlapping_runs(spark):
+    import random
+
+    rng = random.Random(7)
+    # made-up texts: long runs of a few words so that phrase matches overlap in chains
+    texts = [(i, " ".join(rng.choice("A B C x".split()) for _ in range(400))) for i in range(5)]
+    phrases = [("A B", "I-ORG"), ("B A", "I-PER"), ("B C", "I-LOC"), ("A", "I-MISC"), ("C A B", "I-ORG")]
+    df = spark.createDataFrame(texts, "sample_id bigint, text string")
+    got = {}
+    for r in an.tag_ner(an.tokenize(df, "sample_id"), spark.createDataFrame(phrases, "phrase string, ner string"), "sample_id").collect():
+        got.setdefault(r["sample_id"], {})[r["idx"]] = r["ner"]
+    for sid, text in texts:
+        toks = text.split()
+        assert [got[sid][i] for i in range(len(toks))] == brute_ner(toks, phrases)

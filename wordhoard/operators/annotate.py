@@ -129,8 +129,9 @@ def tag_ner(tokens: DataFrame, gazetteer: DataFrame, id_col: str) -> DataFrame:
        are joined with the phrase table; the longest hit is that position's match.
     2. Per text, its matches in order are folded left: a match is taken when it
        starts at or after the end of the last taken one, which is exactly where a
-       left-to-right scan would stand. Only texts with matches take part, and the
-       fold runs over their matches, not their tokens.
+       left-to-right scan would stand. Only texts with matches take part, the fold
+       runs over matches, not tokens, and only within a cluster of overlapping
+       matches (a match clear of all earlier ones always starts a new cluster).
     3. Tokens covered by taken matches get the phrase's tag; all others get 'O'.
     """
     phrases = phrase_table(gazetteer)
@@ -152,10 +153,18 @@ def tag_ner(tokens: DataFrame, gazetteer: DataFrame, id_col: str) -> DataFrame:
     candidates = ahead_df.select(id_col, "idx", F.inline(F.array(*grams))).where(F.col("gram").isNotNull())
     hits = candidates.join(phrases, ["gram", "glen"])
     best = hits.groupBy(id_col, "idx").agg(F.max_by(F.struct("glen", "ner"), "glen").alias("m"))
-    per_text = best.groupBy(id_col).agg(
-        F.sort_array(
-            F.collect_list(F.struct(F.col("idx").cast("bigint").alias("idx"), "m.glen", "m.ner"))
-        ).alias("ms")
+    best = best.select(id_col, F.col("idx").cast("bigint").alias("idx"), "m.glen", "m.ner")
+    # Matches that start at or after the end of every earlier match of their text
+    # are always taken and start a new cluster; the scan only has to be folded
+    # within a cluster of overlapping matches, so its cost stays linear in the
+    # number of matches for ordinary text.
+    by_pos = Window.partitionBy(id_col).orderBy("idx")
+    reach = F.max(F.col("idx") + F.col("glen")).over(by_pos.rowsBetween(Window.unboundedPreceding, -1))
+    clustered = best.withColumn("_starts", (reach.isNull() | (F.col("idx") >= reach)).cast("int")).withColumn(
+        "_cluster", F.sum("_starts").over(by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    per_text = clustered.groupBy(id_col, "_cluster").agg(
+        F.sort_array(F.collect_list(F.struct("idx", "glen", "ner"))).alias("ms")
     )
     start = F.struct(F.lit(0).cast("bigint").alias("next"), F.array().cast(f"array<{_MATCH}>").alias("taken"))
 
