@@ -33,3 +33,11 @@ def test_first_n_keys_large_n_uses_ranks(spark):
     got = [(r["rank"], r["path"], r["line_no"]) for r in words.first_n_keys(keys, n).collect()]
     want = [(i + 1, p, line) for i, (p, line, _) in enumerate(sorted(rows)[:n])]
     assert sorted(got) == want
+
+
+def test_global_rank_with_ties_is_a_permutation(spark):
+    df = spark.range(3000).select((F.col("id") % 3).alias("k"), "id").repartition(5)
+    ranked = with_global_rank(df, ["k"], start=1).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 3001))
+    by_rank = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["k"] for r in by_rank] == sorted(r["k"] for r in ranked)

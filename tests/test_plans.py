@@ -48,3 +48,14 @@ def test_pair_counts_read_only_tag_columns(spark, sf001):
 
 def test_test_data_dir_is_given():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_store_lookup_pushes_filter(spark):
+    from wordhoard.sources.dictionary import DictionaryStore
+    from wordhoard.sources.workspace import fresh_dir
+
+    store = DictionaryStore.create(spark, fresh_dir(spark, "test_lookup_plan"))
+    store.append(spark.createDataFrame([("play", 1, ["a"]), ("soccer", 1, ["b"])], "word string, count int, documents array<string>"))
+    df = store.lookup(["play"])
+    assert "In(word" in plan(df) or "EqualTo(word" in plan(df)
+    assert [r["word"] for r in df.collect()] == ["play"]
