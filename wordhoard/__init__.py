@@ -11,6 +11,9 @@ Layout:
     operators/  DataFrame -> DataFrame building blocks (index, search, bloom, tags, ...)
     plans/      end-to-end jobs taking (spark, table_folder) and returning a DataFrame
     streaming/  Structured Streaming versions of the incremental jobs
+
+``python -m wordhoard list`` lists the jobs; ``python -m wordhoard <job> <tables>
+<out>`` runs one and writes its result as Parquet.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
