@@ -6,7 +6,7 @@ as bit tables, annotates text with tokens, word vectors, part-of-speech and enti
 tags from caller-supplied model tables, and counts and cross-tabulates those tags.
 
 Layout:
-    functions/  column expressions (cleaning, splitting, tokens, hashing)
+    functions/  column expressions (cleaning, line splitting, query terms, base names)
     sources/    fixed-schema readers, corpus scans, dictionary store, text export
     operators/  DataFrame -> DataFrame building blocks (index, search, bloom, tags, ...)
     plans/      end-to-end jobs taking (spark, table_folder) and returning a DataFrame
