@@ -40,48 +40,60 @@ class WordIds(dict):
     """Token ids of words, worked out when a word is first met. The tokenizer drops
     white space and never merges across it, so a text's ids are those of its words."""
 
-    def __init__(self, tokenizer: str, most: int = 1_000_000) -> None:
+    def __init__(self, tokenizer: str, most: int = 2_000_000) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.letters, self.most = _byte_letters(), most
+        self.merge = self.tokenizer.model.tokenize
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
         self.parts: dict[str, list[int]] = {}
-        self.flat: list[int] = []
-        self.first = [0]
+        self.new: list[int] = []  # ids and sizes of words met since the arrays were last extended
+        self.new_sizes: list[int] = []
+        self.flat, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _part(self, part: str) -> list[int]:
+        ids = self.parts.get(part)
+        if ids is None:
+            letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = self.parts[part] = [t.id for t in self.merge(letters)]
+        return ids
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8", "replace")
-        if _PLAIN.fullmatch(text):
-            for part in _PARTS.findall(text.lower()):
-                if part not in self.parts:
-                    letters = part.encode().decode("latin-1").translate(self.letters)
-                    self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(letters)]
-                self.flat += self.parts[part]
+        if text.isalpha() and text.isascii():
+            ids = [t.id for t in self.merge(text)]
+        elif _PLAIN.fullmatch(text):
+            ids = [i for part in _PARTS.findall(text.lower()) for i in self._part(part)]
         else:
-            self.flat += self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.first.append(len(self.flat))
-        self[word] = len(self.first) - 2
-        return len(self.first) - 2
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.new += ids
+        self.new_sizes.append(len(ids))
+        self[word] = at = len(self)
+        return at
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, `end` after each, and where each text begins."""
-        if len(self.parts) + len(self) > self.most:
-            self.clear()
-            self.parts, self.flat, self.first = {}, [], [0]
+        if len(self) > self.most:
+            self._forget()
         words, count = [], []
         for text in texts:
             own = text.lower().split()
             count.append(len(own))
             words += own
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        first, flat = np.array(self.first), np.array([*self.flat, end], np.uint32)
-        at = np.insert(at, np.cumsum(count), len(first) - 1)
-        first = np.append(first, len(flat))
-        size = first[at + 1] - first[at]
-        begin = np.cumsum(size) - size
-        ids = flat[np.arange(int(size.sum())) + np.repeat(first[at] - begin, size)]
-        last = np.cumsum(np.array(count) + 1) - 1
-        return ids, np.r_[0, (begin + size)[last]]
+        self.flat = np.concatenate([self.flat, np.array(self.new, np.uint32)])
+        self.sizes = np.concatenate([self.sizes, np.array(self.new_sizes, np.int64)])
+        self.new, self.new_sizes = [], []
+        size = self.sizes[at]
+        first = (np.cumsum(self.sizes) - self.sizes)[at]
+        ends = np.cumsum(count)
+        begin = np.r_[0, np.cumsum(size)]
+        ids = self.flat[np.arange(int(begin[-1])) + np.repeat(first - begin[:-1], size)]
+        return np.insert(ids, begin[ends], end), np.r_[0, begin[ends] + np.arange(1, len(ends) + 1)]
 
 
 @lru_cache(maxsize=1)
@@ -125,7 +137,7 @@ def _tokenize(tokenizer: str, end: int, vocabulary: int):
         directions = np.random.default_rng(5).choice(np.array([-1, 1], np.int8), (max(vocabulary, end + 1), DIMENSIONS))
         for batch in batches:
             texts = text_bytes(batch.column(1))
-            for rows in (slice(i, i + 500) for i in range(0, len(texts), 500)):
+            for rows in (slice(i, i + 2000) for i in range(0, len(texts), 2000)):
                 ids, bounds = table.encode(texts[rows], end)
                 size = np.diff(bounds)
                 means = np.add.reduceat(directions[ids], bounds[:-1], axis=0, dtype=np.int64) / size[:, None]
