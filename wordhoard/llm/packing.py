@@ -40,7 +40,7 @@ class WordIds(dict):
     """Token ids of words, worked out when a word is first met. The tokenizer drops
     white space and never merges across it, so a text's ids are those of its words."""
 
-    def __init__(self, tokenizer: str, most: int = 2_000_000) -> None:
+    def __init__(self, tokenizer: str, most: int = 600_000) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True

@@ -30,7 +30,7 @@ class PieceCodec:
     """Encodes and decodes with the pieces of a byte-pair model that has byte fallback,
     no normalization rules and no piece that goes on after a word's end."""
 
-    def __init__(self, model: bytes, most: int = 1_000_000, block: int = 400_000) -> None:
+    def __init__(self, model: bytes, most: int = 600_000, block: int = 400_000) -> None:
         processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         self.bytes = np.array([processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
