@@ -21,9 +21,11 @@ from wordhoard.functions.text import ASCII_SPACE
 # A token is a run of Unicode letters and numbers, extended by groups of one
 # apostrophe or hyphen followed by another such run; otherwise any single
 # character that is not a letter, number or ASCII whitespace.
-TOKEN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[^\p{L}\p{N}" + ASCII_SPACE + "]"
+# The quantifiers are possessive: they never give characters back, so a text of any
+# length is matched without recursion.
+TOKEN = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+|[^\p{L}\p{N}" + ASCII_SPACE + "]"
 # Tokens plus the whitespace runs between them cover every character of a text.
-PIECE = TOKEN + "|[" + ASCII_SPACE + "]+"
+PIECE = TOKEN + "|[" + ASCII_SPACE + "]++"
 
 
 def tokenize(texts: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:

@@ -97,7 +97,7 @@ def crosstab(counts: DataFrame, ner_values: list[str] | None = None) -> DataFram
         key = name.lower()
         seen[key] = seen.get(key, 0) + 1
         names.append(name if seen[key] == 1 else f"{name}#{seen[key]}")
-    return wide.toDF(*names).fillna(0, subset=names[1:])
+    return wide.toDF(*names).fillna(0)
 
 
 def tagger_agreement(tagged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ lines of the corpus text files after keeping only ASCII letters and spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordhoard.functions.text import clean_line, line_key, split_words
@@ -43,22 +43,11 @@ def line_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-TOP_K_LIMIT = 10_000  # up to this many rows, a top-k keeps n rows per task
-
-
 def first_n_keys(keys: DataFrame, n: int) -> DataFrame:
     """The first n keys in (path, line_no) order: ``rank, path, line_no, line_key``.
 
-    A small n is a top-k: each task keeps its first n rows and only those n·tasks
-    rows meet, then the n survivors are numbered. A large n (the external filter
-    test asks for as many keys as there are vocabulary words) is ranked by range
-    partitioning instead, so no task ever holds more than its own range."""
-    if n <= 0:
-        return keys.select(F.lit(0).cast("bigint").alias("rank"), "path", "line_no", "line_key").limit(0)
-    if n <= TOP_K_LIMIT:
-        top = keys.orderBy("path", "line_no").limit(n)
-        order = Window.orderBy("path", "line_no")
-        return top.select(F.row_number().over(order).cast("bigint").alias("rank"), "path", "line_no", "line_key")
+    The keys are ranked by range partitioning, so no task holds more than its own
+    range, whatever n is."""
     ranked = with_global_rank(keys, ["path", "line_no"], rank_col="rank", start=1)
     return ranked.where(F.col("rank") <= n).select("rank", "path", "line_no", "line_key")
 
