@@ -29,7 +29,7 @@ def test_first_n_keys_large_n_uses_ranks(spark):
 
     rows = [(f"p{p:03d}", line, "k") for p in range(40) for line in range(400)]
     keys = spark.createDataFrame(rows, "path string, line_no bigint, line_key string").repartition(7)
-    n = words.TOP_K_LIMIT + 5
+    n = 10_005
     got = [(r["rank"], r["path"], r["line_no"]) for r in words.first_n_keys(keys, n).collect()]
     want = [(i + 1, p, line) for i, (p, line, _) in enumerate(sorted(rows)[:n])]
     assert sorted(got) == want

@@ -2,6 +2,7 @@
 
     python -m wordhoard list
     python -m wordhoard build_inverted_index /data/tables /data/out/index
+    python -m wordhoard search_store_given_query /data/tables /data/out/docs --query "play soccer"
 
 The session is whatever ``spark-submit`` (or the default builder) provides; set
 ``spark.checkpoint.dir`` to a shared folder on a cluster.
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables", nargs="?", help="folder holding the input tables")
     parser.add_argument("out", nargs="?", help="folder to write the result to (must not exist)")
+    parser.add_argument("--query", action="append", help="a query for search_store_given_query; may be repeated")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -48,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"wordhoard-{args.job}").getOrCreate()
-    available[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    given = {"queries": tuple(args.query)} if args.query else {}
+    available[args.job](spark, args.tables, **given).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

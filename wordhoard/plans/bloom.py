@@ -172,9 +172,9 @@ def _holdout(spark: SparkSession, folder: str, rates: tuple[float, ...], seed: i
         [(i, float(p), m, k) for i, (p, (m, k)) in enumerate(zip(rates, sizes))],
         "f int, p double, num_bits bigint, num_hashes bigint",
     )
-    # every rate has the same probes, so no rate lacks a group
+    # without probes no rate has a group: its counts and rates are 0
     per_rate = outcome_report(flagged, by=["f"])
-    return params.join(per_rate, "f").select(
+    return params.join(per_rate, "f", "left").fillna(0, [c for c in per_rate.columns if c != "f"]).select(
         "p",
         F.lit(int(sized["n_vocabulary"])).cast("bigint").alias("n_vocabulary"),
         "num_bits",

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordhoard.functions.text import base_name
 from wordhoard.operators import search as sr
 from wordhoard.operators.validate import dictionary_record_problems
 from wordhoard.operators.index import distinct_postings
-from wordhoard.plans.corpus import clean_documents, corpus_index, corpus_postings
+from wordhoard.plans.corpus import clean_documents, corpus_index
 from wordhoard.sources.dictionary import (
     RECORD_SCHEMA,
     DictionaryStore,
@@ -93,11 +94,11 @@ def index_export_consistency(spark: SparkSession, folder: str) -> DataFrame:
     ``export_file, line_no, word, count, n_documents, count_matches,
     n_unknown_documents``. n_documents counts distinct names; count_matches says
     whether the stored count equals it; n_unknown_documents counts distinct names
-    that are no document of the current corpus."""
+    that no file of the corpus has, with or without words."""
     lines = loaded_records(parse_index_lines(read_table(spark, folder, "index_exports"))).dropDuplicates(
         ["export_file", "line_no"]
     )
-    corpus_docs = corpus_postings(spark, folder).select("doc").distinct()
+    corpus_docs = read_table(spark, folder, "newsfiles").select(base_name("path").alias("doc")).distinct()
     names = lines.select("export_file", "line_no", F.explode(F.array_distinct("documents")).alias("doc"))
     unknown = (
         names.join(corpus_docs, "doc", "left_anti")

@@ -15,27 +15,8 @@ loaded AS (
     FROM parsed
     WHERE reason IS NULL
 ),
-latest AS (
-    SELECT path, regexp_extract(path, '[^/]*$') AS doc, content AS text, landed_at
-    FROM (
-        SELECT path, content, landed_at,
-               row_number() OVER (PARTITION BY path ORDER BY landed_at DESC) AS rn
-        FROM newsfiles
-    )
-    WHERE rn = 1
-),
-cleaned AS (
-    SELECT path, doc,
-           coalesce(trim(regexp_replace(lower(regexp_replace(text, '[^A-Za-z \t\n\x0B\f\r]', '', 'g')),
-                                        '[ \t\n\x0B\f\r]+', ' ', 'g')), '') AS cleaned
-    FROM latest
-),
-postings AS (
-    SELECT DISTINCT word, doc
-    FROM (SELECT doc, unnest(string_split(cleaned, ' ')) AS word FROM cleaned WHERE cleaned <> '')
-),
 lines AS (SELECT DISTINCT ON (export_file, line_no) * FROM loaded),
-corpus_docs AS (SELECT DISTINCT doc FROM postings),
+corpus_docs AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS doc FROM newsfiles),
 unknown AS (
     SELECT export_file, line_no, count(*) AS n_unknown
     FROM (SELECT export_file, line_no, unnest(list_distinct(documents)) AS doc FROM lines)
