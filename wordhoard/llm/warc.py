@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,20 +122,25 @@ def _candidates(payload: bool):
     return run
 
 
+def _follow(links: pa.Table) -> pa.Table:
+    """Pointer jumping over one file's links: each round marks what the marked records
+    point to and doubles how far every pointer goes."""
+    links = links.sort_by("at")
+    at, following = links["at"].to_numpy(), links["next"].to_numpy()
+    jump = np.searchsorted(at, following)
+    end = len(at)
+    jump = np.append(np.where(np.append(at, -1)[jump] == following, jump, end), end)
+    reached = np.append(at == 0, False)
+    while (jump < end).any():
+        reached[jump[reached]] = True
+        jump = jump[jump]
+    return links.filter(pa.array(reached[:end])).select(["file", "at"])
+
+
 def reachable(links: DataFrame) -> DataFrame:
     """``file, at`` of the records on the chain ``at -> next`` from offset 0 of each
-    file. Each round doubles how far a link jumps, so a file of n records takes about
-    log2(n) rounds."""
-    jumps = links.select("file", "at", "next")
-    found = links.where("at = 0").select("file", "at")
-    while True:
-        ahead = found.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at")).join(links, ["file", "at"], "left_semi")
-        ahead = checkpointed(ahead)
-        if ahead.isEmpty():
-            return found
-        found = checkpointed(found.unionByName(ahead))
-        onward = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("_far"))
-        jumps = checkpointed(jumps.join(onward, ["file", "next"]).select("file", "at", F.col("_far").alias("next")))
+    file. A task holds two numbers for each record of a file."""
+    return links.select("file", "at", "next").groupBy("file").applyInArrow(_follow, "file string, at bigint")
 
 
 def read_archives(spark: SparkSession, path: str, payload: bool = False) -> DataFrame:
@@ -145,5 +151,4 @@ def read_archives(spark: SparkSession, path: str, payload: bool = False) -> Data
     a record."""
     texts = spark.read.option("lineSep", BREAK).text(path).select("_metadata.file_path", F.col("value").cast("binary"))
     found = checkpointed(texts.mapInArrow(_candidates(payload), _RECORD))
-    true = reachable(checkpointed(found.select("file", "at", "next")))
-    return found.join(true, ["file", "at"], "left_semi").drop("next")
+    return found.join(reachable(found), ["file", "at"], "left_semi").drop("next")
