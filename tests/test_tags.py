@@ -107,3 +107,44 @@ def test_totals_on_the_tagged_documents(spark, sf001):
     aligned = tg.aligned_pair_counts(tagged).agg(F.sum("count")).first()[0]
     ok = F.col("pos_tags").isNotNull() & F.col("ner_tags").isNotNull() & (F.size("pos_tags") == F.size("ner_tags"))
     assert aligned == tagged.where(ok).agg(F.sum(F.size("pos_tags"))).first()[0]
+
+
+def brute_mentions(tokens, tags):
+    found, words, current = set(), [], None
+    for token, tag in [*zip(tokens, tags), (None, None)]:
+        kind = tag[2:] if token is not None and tag and tag[:2] in ("I-", "B-") and len(tag) > 2 else None
+        if words and (kind != current or tag[0] == "B"):
+            found.add((" ".join(words), current))
+            words = []
+        current = kind
+        if kind:
+            words.append(token)
+    return found
+
+
+def test_entity_index_equals_brute_force(spark, data_dir):
+    rows = [
+        (2, ["New", "York", "Acme", "Inc"], ["I-LOC", "I-LOC", "I-ORG", "B-ORG"]),
+        (1, ["New", "York"], ["B-LOC", "I-LOC"]),
+        (1, ["New", "York"], ["B-LOC", "I-LOC"]),
+        (3, ["a", None, "b"], ["I-PER", "I-PER", "I-PER"]),
+        (4, ["a", "b"], ["I-", None]),
+        (5, ["a"], None),
+        (6, ["a"], ["I-PER", "I-PER"]),
+        (7, [], []),
+    ]
+    small = spark.createDataFrame(rows, "doc_id bigint, tokens array<string>, ner_tags array<string>")
+    got = {(r["entity"], r["type"]): (r["count"], r["documents"]) for r in tg.entity_index(small).collect()}
+    assert got == {
+        ("New York", "LOC"): (2, [1, 2]), ("Acme", "ORG"): (1, [2]), ("Inc", "ORG"): (1, [2]),
+        ("a", "PER"): (1, [3]), ("b", "PER"): (1, [3]),
+    }
+    for name in ("sf0.01", "odd"):
+        table = spark.read.parquet(f"{data_dir}/{name}/tagged_docs.parquet")
+        expected = {}
+        for r in table.select("doc_id", "tokens", "ner_tags").collect():
+            if r["tokens"] is not None and r["ner_tags"] is not None and len(r["tokens"]) == len(r["ner_tags"]):
+                for m in brute_mentions(r["tokens"], r["ner_tags"]):
+                    expected.setdefault(m, set()).add(r["doc_id"])
+        got = {(r["entity"], r["type"]): r["documents"] for r in tg.entity_index(table).collect()}
+        assert got == {m: sorted(d) for m, d in expected.items()}

@@ -2,7 +2,8 @@
 
     python -m wordhoard list
     python -m wordhoard build_inverted_index /data/tables /data/out/index
-    python -m wordhoard search_store_given_query /data/tables /data/out/docs --query "play soccer"
+    python -m wordhoard index_text_folder /data/texts /data/out/report --into /data/engine
+    python -m wordhoard search_store_given_query /data/engine /data/out/docs --query "play soccer"
 
 The session is whatever ``spark-submit`` (or the default builder) provides; set
 ``spark.checkpoint.dir`` to a shared folder on a cluster.
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding the input tables")
     parser.add_argument("out", nargs="?", help="folder to write the result to (must not exist)")
     parser.add_argument("--query", action="append", help="a query for search_store_given_query; may be repeated")
+    parser.add_argument("--into", help="new folder for the store and text export of index_text_folder")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -51,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"wordhoard-{args.job}").getOrCreate()
     given = {"queries": tuple(args.query)} if args.query else {}
+    if args.into:
+        given["into"] = args.into
     available[args.job](spark, args.tables, **given).write.mode("errorifexists").parquet(args.out)
     return 0
 

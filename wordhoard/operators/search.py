@@ -9,10 +9,10 @@ Each term set starts from the postings of its rarest term.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordhoard.functions.text import clean_document, search_terms, split_words
+from wordhoard.functions.text import SPACE_RUN, clean_document, search_terms, split_words
 from wordhoard.sources.workspace import checkpointed
 
 # Terms never hold ASCII whitespace, so a space-joined sorted term list is an exact
@@ -39,6 +39,28 @@ def cleaned_query_terms(
     )
 
 
+def query_phrases(queries: DataFrame) -> DataFrame:
+    """``query_id, phrase``: each query in lower case with single spaces, terms in the
+    order typed. Queries with a term that no cleaned text can hold are left out."""
+    phrase = F.array_join(split_words(F.lower("query_text"), SPACE_RUN), " ")
+    return queries.select("query_id", phrase.alias("phrase")).where(F.col("phrase").rlike(r"^[a-z ]+\z"))
+
+
+def match_phrases(phrases: DataFrame, files: DataFrame) -> DataFrame:
+    """``query_id, doc`` for every document with a file (``path, doc, cleaned``) that has
+    the words of the phrase next to each other. Only files that hold all its words are
+    read for the phrase, and each distinct phrase is answered once."""
+    terms = phrases.select(F.col("phrase").alias("query_id"), F.explode(F.array_distinct(F.split("phrase", " "))).alias("term"))
+    words = files.select(F.explode(F.array_distinct(split_words("cleaned"))).alias("word"), F.col("path").alias("doc"))
+    candidates = match_all_terms(terms.distinct(), words).toDF("phrase", "path")
+
+    def spaced(text: str) -> Column:
+        return F.concat(F.lit(" "), F.col(text), F.lit(" "))
+
+    found = candidates.join(files, "path").where(F.contains(spaced("cleaned"), spaced("phrase"))).select("phrase", "doc").distinct()
+    return phrases.join(found, "phrase").select("query_id", "doc")
+
+
 def match_all_terms(terms: DataFrame, postings: DataFrame) -> DataFrame:
     """``query_id, doc`` for every document holding all terms of its query.
 

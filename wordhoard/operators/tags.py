@@ -139,3 +139,44 @@ def tagger_agreement(tagged: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(F.sum("pos_same").cast("double"), F.sum("n_tok").cast("double")), F.lit(0.0)).alias("pos_agreement"),
         F.coalesce(F.try_divide(F.sum("ner_same").cast("double"), F.sum("n_tok").cast("double")), F.lit(0.0)).alias("ner_agreement"),
     )
+
+
+def entity_index(tagged: DataFrame) -> DataFrame:
+    """``entity, type, count, documents``: the documents that mention each named entity.
+
+    A mention is a run of tokens tagged ``I-x`` or ``B-x`` with one type x; ``B-`` starts
+    a new one. Rows whose tags are missing or do not line up with their tokens are left
+    out. Mentions are cut out inside each row, so only distinct ones are shuffled."""
+
+    def kind(tag: Column) -> Column:
+        return tag.substr(F.lit(3), F.length(tag))
+
+    def mark(token: Column, tag: Column) -> Column:
+        return F.when(token.isNotNull() & tag.substr(1, 2).isin("I-", "B-") & (F.length(tag) > 2), tag)
+
+    def goes_on(tag: Column, before: Column) -> Column:
+        return F.coalesce(tag.startswith("I-") & (kind(tag) == kind(before)), F.lit(False))
+
+    def edge(tag: Column, joined: Column) -> Column:
+        return F.when(tag.isNotNull() & ~joined, kind(tag))
+
+    def places(kinds: Column) -> Column:
+        found = F.transform(kinds, lambda x, i: F.when(x.isNotNull(), F.struct(i.alias("at"), x.alias("type"))))
+        return F.filter(found, lambda x: x.isNotNull())
+
+    def mention(first: Column, last: Column) -> Column:
+        words = F.slice("tokens", first["at"] + 1, last["at"] - first["at"] + 1)
+        return F.struct(F.array_join(words, " ").alias("entity"), first["type"].alias("type"))
+
+    rows = tagged.where(F.col("tokens").isNotNull() & F.col("ner_tags").isNotNull() & (F.size("tokens") == F.size("ner_tags")))
+    marked = rows.select("doc_id", "tokens", F.zip_with("tokens", "ner_tags", mark).alias("marks"))
+    nothing = F.array(F.lit(None).cast("string"))
+    joined = marked.withColumn("joined", F.zip_with("marks", F.concat(nothing, "marks"), goes_on))
+    starts = places(F.zip_with("marks", "joined", edge))
+    stops = places(F.zip_with("marks", F.slice("joined", 2, F.size("joined")), edge))
+    mentions = joined.select("doc_id", F.inline(F.array_distinct(F.zip_with(starts, stops, mention))))
+    return (
+        mentions.groupBy("entity", "type")
+        .agg(F.sort_array(F.collect_set("doc_id")).alias("documents"))
+        .select("entity", "type", F.size("documents").cast("bigint").alias("count"), "documents")
+    )

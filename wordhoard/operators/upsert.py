@@ -5,9 +5,9 @@ stand for several paths. So alongside the index a *file table* is kept, one row
 path with its latest version's distinct words: ``path, landed_at, doc, words``.
 
 An upsert merges incoming versions into the file table (newest landed_at wins per
-path) and recomputes index rows only for the affected words: the words of the
-replaced versions and of the incoming ones. All other index rows are kept as they
-are. A word left without documents disappears.
+path) and compares, for the document names of the changed paths only, the words they
+had with those they have now. The stored lists take on just these differences; a word
+left without documents disappears.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordhoard.functions.text import clean_document, split_words
-from wordhoard.operators.index import inverted_index
 
 FILE_TABLE = "path string, landed_at timestamp, doc string, words array<string>"
 
@@ -49,21 +48,39 @@ def merge_files(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return untouched.unionByName(winners)
 
 
-def affected_words(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Distinct words whose postings an upsert may change."""
-    replaced = current.join(incoming.select("path").distinct(), "path", "left_semi")
+def posting_changes(current: DataFrame, merged: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``word, added, removed``: the document names that each word gains and loses.
+
+    Only the words of files that share a name with a changed path are compared: a
+    name keeps a word while any of its files has it."""
+    names = incoming.select("doc").distinct()
+
+    def pairs(files: DataFrame, now: bool) -> DataFrame:
+        named = files.join(names, "doc", "left_semi")
+        return named.select("doc", F.explode("words").alias("word"), F.lit(now).alias("now"))
+
+    sides = pairs(current, False).unionByName(pairs(merged, True))
+    moved = sides.groupBy("word", "doc").agg(F.bool_or("now").alias("has"), F.bool_and("now").alias("new"))
     return (
-        replaced.select(F.explode("words").alias("word"))
-        .unionByName(incoming.select(F.explode("words").alias("word")))
-        .distinct()
+        moved.where(F.col("has") == F.col("new"))
+        .groupBy("word")
+        .agg(
+            F.collect_list(F.when(F.col("new"), F.col("doc"))).alias("added"),
+            F.collect_list(F.when(~F.col("has"), F.col("doc"))).alias("removed"),
+        )
     )
 
 
 def upsert_index(index: DataFrame, current: DataFrame, merged: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The index after the upsert: untouched words kept, affected words recomputed
-    from the merged file table."""
-    touched = affected_words(current, incoming)
-    postings = merged.select("doc", F.explode("words").alias("word")).join(touched, "word", "left_semi")
-    recomputed = inverted_index(postings)
-    kept = index.join(touched, "word", "left_anti")
-    return kept.unionByName(recomputed)
+    """The index after the upsert: each word's stored list without the names it lost
+    and with those it gained. Words without changes keep their row as it is."""
+    changes = posting_changes(current, merged, incoming)
+    stored = F.coalesce("documents", F.array().cast("array<string>"))
+    updated = F.sort_array(F.array_union(F.array_except(stored, "removed"), "added"))
+    return (
+        index.select("word", "documents")
+        .join(changes, "word", "full_outer")
+        .select("word", F.when(F.col("added").isNull(), F.col("documents")).otherwise(updated).alias("documents"))
+        .where(F.size("documents") > 0)
+        .select("word", F.size("documents").cast("bigint").alias("count"), "documents")
+    )

@@ -162,6 +162,11 @@ def tagger_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return tg.tagger_agreement(_tagged(spark, folder))
 
 
+def entity_index(spark: SparkSession, folder: str) -> DataFrame:
+    """``entity, type, count, documents``: which externally tagged documents mention whom."""
+    return tg.entity_index(_tagged(spark, folder))
+
+
 def validate_tagged_docs(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, tagger, tagged_at, problem`` via a quarantine table."""
     run = fresh_dir(spark, "validate_tagged")
