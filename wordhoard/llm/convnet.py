@@ -7,14 +7,13 @@ probability. It is fitted on a bounded sample and applied by Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wordhoard.llm.attach import attach_from_text
 from wordhoard.llm.labelled import training_sample
 from wordhoard.llm.words import text_bytes
 
@@ -109,12 +108,7 @@ def score_texts(docs: DataFrame, net: ByteConvNet, text: str = "text", score: st
     """`docs` with a column `score`, which replaces one of that name. Null texts score
     like empty ones."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = pa.array([net.score(x) for x in text_bytes(batch.column(0))], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(1), scores], ["row", "score"])
+    def scores(column: pa.Array) -> pa.Array:
+        return pa.array([net.score(x) for x in text_bytes(column)], pa.float64())
 
-    kept = [c for c in docs.columns if c != score]
-    packed = docs.select(F.col(f"`{text}`").cast("string").alias("text"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
-    done = packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, score double")
-    return done.select(*[F.col(f"row.`{c}`").alias(c) for c in kept], F.col("score").alias(score))
+    return attach_from_text(docs, text, score, "double", scores)

@@ -7,13 +7,12 @@ one ordered conditional expression that Spark evaluates on every row."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordhoard.llm.attach import attach_from_text
 from wordhoard.llm.labelled import training_sample
 from wordhoard.llm.words import Texts, mix, text_blocks, window_hashes, word_hashes
 
@@ -65,17 +64,11 @@ def text_statistics(docs: DataFrame, text: str = "text", name: str = "counts") -
     ``#*$%&|<>``; n_dup_lines, lines with a word that equal an earlier line;
     n_repeat_words, words in 3-word windows that occur twice or more; n_upper, A to Z;
     n_marks, punctuation marks."""
-    kept = [c for c in docs.columns if c != name]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.StructArray.from_arrays([pa.array(x) for x in _count(batch.column(0))], list(COUNTS))
-            yield pa.RecordBatch.from_arrays([batch.column(1), counts], ["row", "counts"])
+    def counts(column: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(x) for x in _count(column)], list(COUNTS))
 
-    packed = docs.select(F.col(f"`{text}`").cast("string").alias("text"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
-    counts = ", ".join(f"{c}: bigint" for c in COUNTS)
-    done = packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, counts struct<{counts}>")
-    return done.select(*[F.col(f"row.`{c}`").alias(c) for c in kept], F.col("counts").alias(name))
+    return attach_from_text(docs, text, name, f"struct<{', '.join(f'{c}: bigint' for c in COUNTS)}>", counts)
 
 
 FEATURES = {
