@@ -40,7 +40,7 @@ class WordIds(dict):
     """Token ids of words, worked out when a word is first met. The tokenizer drops
     white space and never merges across it, so a text's ids are those of its words."""
 
-    def __init__(self, tokenizer: str, most: int = 600_000) -> None:
+    def __init__(self, tokenizer: str, most: int = 300_000) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
@@ -136,9 +136,8 @@ def _tokenize(tokenizer: str, end: int, vocabulary: int):
         table = word_ids(tokenizer)
         directions = np.random.default_rng(5).choice(np.array([-1, 1], np.int8), (max(vocabulary, end + 1), DIMENSIONS))
         for batch in batches:
-            texts = text_bytes(batch.column(1))
-            for rows in (slice(i, i + 2000) for i in range(0, len(texts), 2000)):
-                ids, bounds = table.encode(texts[rows], end)
+            for rows in (slice(i, i + 2000) for i in range(0, batch.num_rows, 2000)):
+                ids, bounds = table.encode(text_bytes(batch.column(1)[rows]), end)
                 size = np.diff(bounds)
                 means = np.add.reduceat(directions[ids], bounds[:-1], axis=0, dtype=np.int64) / size[:, None]
                 points = ((0.5 + np.arctan(10 * means) / np.pi) * ((1 << BITS) - 1)).astype(np.int64)
