@@ -14,9 +14,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from wordhoard.plans import bloom, corpus, dictionary, search, tags
+from wordhoard.plans import bloom, corpus, dictionary, discovery, search, tags
 
-MODULES = (corpus, search, dictionary, bloom, tags)
+MODULES = (corpus, search, dictionary, discovery, bloom, tags)
 
 
 def jobs() -> dict:
