@@ -79,7 +79,7 @@ def test_newsgroup_predictions(spark, tmp_path):
     known = set().union(*counts.values())
 
     def likeliest(text):
-        words = [w for w in "".join(c if c.isalpha() else " " for c in (text or "").lower()).split() if w in known]
+        words = [w for w in "".join(c for c in (text or "").lower() if c.isalpha() or c == " ").split() if w in known]
         return min(files, key=lambda g: (-round(math.log(files[g] / 4) + sum(math.log((counts[g][w] + 1) / (counts[g].total() + len(known))) for w in words), 6), g))
 
     model = NewsgroupModel.learn(spark, spark.createDataFrame(older, kind), f"{tmp_path}/model")
