@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wordhoard.llm import components, convnet, packing, rules, sharding, simhash, substring, subwords, urls, vectors, warc
+from wordhoard.llm.words import window_hashes, word_bounds, word_hashes
 
 DOCS = "doc_id bigint, text string"
 
@@ -115,6 +116,38 @@ def test_repeated_passages(spark, texts):
     assert substring.remove_repeats(df.limit(0), digest=True).count() == 0
 
 
+def test_windows_that_agree_in_half_their_hash_are_different(spark):
+    r = np.random.default_rng(6)
+    phrases = r.integers(1, 1 << 63, (50_000, 6)).astype("U19")
+
+    def hashed(words):
+        data = np.frombuffer(" ".join(words).encode(), np.uint8)
+        return word_hashes(data, *word_bounds(data))
+
+    least = np.argmin(window_hashes(hashed(phrases.ravel()), 6)[::6])
+    names = np.array([f"w{i}" for i in range(1000)])
+    ends = r.integers(0, 1000, (400_000, 7))
+    phrase, known = hashed(phrases[least]), hashed(names)
+    full = window_hashes(np.hstack([np.tile(phrase, (len(ends), 1)), known[ends]]).ravel(), 13)[::13].astype(np.uint32)
+    order = np.argsort(full, kind="stable")
+    a = np.flatnonzero(np.diff(full[order]) == 0)[0]
+    docs = [(i, " ".join([*phrases[least], *names[ends[order[a + i]]]])) for i in range(2)]
+    assert docs[0][1] != docs[1][1]
+    # One block of texts compares whole hashes, so each document gets a partition.
+    found = substring.remove_repeats(spark.createDataFrame(docs, DOCS).repartitionByRange(2, "doc_id"))
+    assert sorted(map(tuple, found.collect())) == docs
+
+
+def test_spans_count_only_if_their_source_has_the_words(spark):
+    words = [f"w{i}" for i in range(40)]
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(["x", *words[:20]]))], DOCS)
+    spans = substring.long_spans(substring.repeated_stretches(df))
+    assert [(s["start"], s["size"], s["source_start"]) for s in spans.collect()] == [(1, 8, 0)]
+    assert {r["doc_id"]: r["text"] for r in substring.cut_spans(df, spans).collect()}[2] == "x"
+    wrong = spans.withColumn("source_start", F.lit(3).cast("bigint"))
+    assert sorted(substring.cut_spans(df, wrong).collect()) == sorted(df.collect())
+
+
 def test_text_statistics(spark):
     rows = [("a b c a b c\nx # y\nx # y\n\n\n",), ("ÉÉ <a>|",), (None,), ("a a a a",)]
     found = rules.text_statistics(spark.createDataFrame(rows, "text string")).select("counts.*").collect()

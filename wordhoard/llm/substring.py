@@ -5,8 +5,9 @@ documents share is a path that several documents walk. Edges are dealt to tasks
 their anchor, the m-word piece inside the window with the smallest hash. Neighbouring
 windows mostly share their anchor, so a task sees whole stretches of a path and
 compacts those without a branch into one row: so many windows of this document, from
-this word on, equal those of that source document from that word on. A join with the
-documents glues the stretches into long spans, whose source coordinates must line up.
+this word on, equal those of that source document from that word on. Stretches that go on
+side by side, here and at their source, are joined into long spans. A span counts only if
+its words are those at its source coordinates, which are read again for that.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordhoard.llm.words import text_blocks, text_bytes, window_hashes, word_bounds, word_hashes
+from wordhoard.sources.workspace import fresh_dir
 
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20  # of text per task that compares windows
-_BUCKET = "bucket bigint, docs binary, marks binary, doc binary, start binary, size binary, anchor binary, checks binary, source binary, source_start binary"
-_STRETCH = "doc_id bigint, mark bigint, start bigint, size bigint, source_id bigint, source_start bigint"
+PARTS = 32  # tasks that a passage in very many documents is checked in
+_BUCKET = "bucket bigint, docs binary, marks binary, doc binary, start binary, size binary, hashes binary, source binary, source_mark binary, source_start binary"
+_STRETCH = "doc_id bigint, mark bigint, start bigint, size bigint, source_id bigint, source_mark bigint, source_start bigint"
+
 
 
 def _runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +43,8 @@ def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(int(size.sum())) + np.repeat(first - begin, size)
 
 
-def _earliest(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows whose key also occurs with a smaller doc, and where the smallest has it."""
+def _earliest(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose key also occurs with a smaller doc, and the row where the smallest has it."""
     order = np.argsort(key, kind="stable")
     first, size = _runs(np.r_[True, np.diff(key[order]) != 0] if len(key) else np.empty(0, bool))
     many = size > 1
@@ -49,18 +53,28 @@ def _earliest(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndar
     first = np.cumsum(size[many]) - size[many]
     source = np.repeat(rows[first], size[many])
     late = doc[rows] > doc[source]
-    return rows[late], doc[source[late]], at[source[late]]
+    return rows[late], source[late]
 
 
-def _stretches(rows, piece, doc, at, source, source_at) -> list[np.ndarray]:
+def _stretches(rows, source, piece, doc, mark, at) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join repeated windows that follow each other, here and at their source, within
-    a piece: document, first window, number of windows, source, first window there."""
+    a piece: the row of the first window, number of windows, row of the first one's source."""
     order = np.argsort(rows)
-    rows, source, source_at = rows[order], source[order], source_at[order]
+    rows, source = rows[order], source[order]
     new = np.ones(len(rows), bool)
-    new[1:] = (np.diff(rows) != 1) | (np.diff(piece[rows]) != 0) | (np.diff(source) != 0) | (np.diff(source_at) != 1)
+    new[1:] = (np.diff(rows) != 1) | (np.diff(piece[rows]) != 0) | (np.diff(at[source]) != 1)
+    new[1:] |= (np.diff(doc[source]) != 0) | (np.diff(mark[source]) != 0)
     first, size = _runs(new)
-    return [doc[rows[first]], at[rows[first]], size, source[first], source_at[first]]
+    return rows[first], size, source[first]
+
+
+def _pack(x: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their next ones: small numbers compress well so."""
+    return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _mark(hashes: np.ndarray) -> int:
@@ -96,38 +110,35 @@ def _deal(buckets: int, window: int, anchor_words: int):
                     continue
                 new = np.r_[True, (np.diff(anchor) != 0) | (np.diff(text) != 0)]
                 piece = np.cumsum(new) - 1
-                late, source, source_at = _earliest(full, docs[text], at)
-                done = _stretches(late, piece, text, at, source, source_at)
-                yield _rows([np.arange(len(done[0])) % buckets], docs, marks, [*done[:3], None, None, *done[3:]])
+                late, source = _earliest(full, docs[text], at)
+                found, size, source = _stretches(late, source, piece, docs[text], marks[text], at)
+                yield _rows(np.arange(len(found)) % buckets, docs, marks, text[found], at[found], size,
+                            source=(docs[text[source]], marks[text[source]], at[source].astype(np.uint32)))
                 left = np.ones(len(at), bool)
                 left[late] = False
                 at, text, anchor, full, piece = at[left], text[left], anchor[left], full[left], piece[left]
                 if len(at):
                     first, size = _runs(np.r_[True, (np.diff(piece) != 0) | (np.diff(at) != 1)])
-                    yield _rows([(anchor[first] % np.uint64(buckets)).astype(np.int64), size], docs, marks,
-                                [text[first], at[first], size, anchor[first], full.astype(np.uint32), None, None])
+                    yield _rows((anchor[first] % np.uint64(buckets)).astype(np.int64), docs, marks, text[first], at[first], size, hashes=full)
 
     return run
 
 
-def _rows(route, docs, marks, parts) -> pa.RecordBatch:
-    """One row per bucket with its share of the parts, packed."""
-    text, start, size, anchor, checks, source, source_at = parts
-    order = np.argsort(route[0], kind="stable")
-    first, count = _runs(np.r_[True, np.diff(route[0][order]) != 0] if len(order) else np.empty(0, bool))
+def _rows(route, docs, marks, text, start, size, hashes=None, source=None) -> pa.RecordBatch:
+    """One row per bucket with its share of the stretches, packed: either the hashes of
+    their windows, or the source of each."""
+    order = np.argsort(route, kind="stable")
+    first, count = _runs(np.r_[True, np.diff(route[order]) != 0] if len(order) else np.empty(0, bool))
     begin = np.cumsum(size) - size
     columns: list[list] = [[] for _ in range(10)]
     for a, n in zip(first, count):
         own = order[a : a + n]
         used, doc = np.unique(text[own], return_inverse=True)
-        packed = [docs[used], marks[used], doc.astype(np.uint32), start[own].astype(np.uint32), size[own].astype(np.uint32)]
-        if anchor is not None:
-            packed += [anchor[own], checks[_spread(begin[own], size[own])], None, None]
-        else:
-            packed += [None, None, source[own].astype(np.int64), source_at[own].astype(np.uint32)]
-        columns[0].append(int(route[0][own[0]]))
-        for column, x in zip(columns[1:], packed):
-            column.append(None if x is None else x.tobytes())
+        packed = [_pack(x) for x in (docs[used], marks[used], doc.astype(np.uint32), start[own].astype(np.uint32), size[own].astype(np.uint32))]
+        packed.append(None if hashes is None else hashes[_spread(begin[own], size[own])].tobytes())
+        packed += [None] * 3 if source is None else [_pack(x[own]) for x in source]
+        for column, x in zip(columns, [int(route[own[0]]), *packed]):
+            column.append(x)
     names = [x.split()[0] for x in _BUCKET.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(x, pa.binary()) for x in columns[1:])], names)
 
@@ -136,33 +147,32 @@ def _compare(group: pa.Table) -> pa.Table:
     """The repeated stretches among all windows of a bucket, and those settled before."""
     out, parts = [], []
     for r in group.to_pylist():
-        docs, marks = np.frombuffer(r["docs"], np.int64), np.frombuffer(r["marks"], np.uint32)
-        doc, start, size = (np.frombuffer(r[x], np.uint32).astype(np.int64) for x in ("doc", "start", "size"))
-        if r["anchor"] is None:
-            out.append([docs[doc], marks[doc], start, size, np.frombuffer(r["source"], np.int64), np.frombuffer(r["source_start"], np.uint32)])
+        docs, marks = _unpack(r["docs"], np.int64), _unpack(r["marks"], np.uint32)
+        doc, start, size = (_unpack(r[x], np.uint32).astype(np.int64) for x in ("doc", "start", "size"))
+        own = [docs[doc], marks[doc], start, size]
+        if r["hashes"] is None:
+            out.append([*own, _unpack(r["source"], np.int64), _unpack(r["source_mark"], np.uint32), _unpack(r["source_start"], np.uint32)])
         else:
-            anchor, checks = np.frombuffer(r["anchor"], np.uint64), np.frombuffer(r["checks"], np.uint32)
-            parts.append([docs[doc], marks[doc], start, size, anchor, checks])
+            parts.append([*own, np.frombuffer(r["hashes"], np.uint64)])
     if parts:
-        docs, marks, start, size, anchor, checks = (np.concatenate(x) for x in zip(*parts))
+        docs, marks, start, size, hashes = (np.concatenate(x) for x in zip(*parts))
         piece = np.repeat(np.arange(len(size)), size)
-        at = _spread(start, size)
-        key = anchor[piece] ^ (checks.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        late, source, source_at = _earliest(key, docs[piece], at)
-        found = _stretches(late, piece, piece, at, source, source_at)
-        out.append([docs[found[0]], marks[found[0]], *found[1:]])
+        docs, marks, at = docs[piece], marks[piece], _spread(start, size)
+        late, source = _earliest(hashes, docs, at)
+        found, size, source = _stretches(late, source, piece, docs, marks, at)
+        out.append([docs[found], marks[found], at[found], size, docs[source], marks[source], at[source]])
     columns = [np.concatenate(x).astype(np.int64) for x in zip(*out)]
     return pa.table(columns, names=[x.split()[0] for x in _STRETCH.split(", ")])
 
 
 def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13, anchor_words: int = 6) -> DataFrame:
-    """``doc_id, mark, start, size, source_id, source_start``: `size` windows of a
-    document from word `start` on (counted from 0) also start, one by one, in a
+    """``doc_id, mark, start, size, source_id, source_mark, source_start``: `size` windows
+    of a document from word `start` on (counted from 0) also start, one by one, in a
     document with a smaller id from word `source_start` on. Every window that has such
     a source is in exactly one row. `mark` tells apart texts that share an id.
 
-    Windows are equal if the 64-bit hash of their anchor and another 32-bit hash of
-    all their words are. Rows without an id take no part."""
+    Windows are taken as equal if the 64-bit hashes of all their words are; see
+    `confirmed_spans`. Rows without an id take no part."""
     docs = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).where("key is not null and text is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     spark = docs.sparkSession
@@ -171,13 +181,71 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return dealt.groupBy("bucket").applyInArrow(_compare, _STRETCH)
 
 
-def covered_words(n: int, spans: list[dict], mark: int, window: int) -> np.ndarray:
-    """Which of a text's n words some repeated window covers."""
-    edge = np.zeros(n + 1, np.int64)
+def long_spans(stretches: DataFrame) -> DataFrame:
+    """Stretches of which one goes on where another ends, here and at the source, as one."""
+    same = ["doc_id", "mark", "source_id", "source_mark", "shift"]
+    before = Window.partitionBy(*same).orderBy("start", "size")
+    laid = stretches.withColumn("shift", F.col("source_start") - F.col("start")).withColumn("end", F.col("start") + F.col("size"))
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    laid = laid.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    laid = laid.withColumn("span", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = laid.groupBy(*same, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.select("doc_id", "mark", "start", (F.col("end") - F.col("start")).alias("size"), "source_id", "source_mark", (F.col("start") + F.col("shift")).alias("source_start"))
+
+
+class _Words:
+    """The words of one text, and the mark that tells it from others with its id."""
+
+    def __init__(self, raw: bytes) -> None:
+        self.raw, self.data = raw, np.frombuffer(raw, np.uint8)
+        self.start, self.end = word_bounds(self.data)
+        self.mark = _mark(word_hashes(self.data, self.start, self.end))
+
+    def digest(self, first: int, n: int) -> bytes:
+        """A cryptographic digest of n words; empty if the text ends before."""
+        if first + n > len(self.start):
+            return b""
+        words = self.raw[self.start[first] : self.end[first + n - 1]].split()
+        return hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+
+
+def confirmed_spans(packed: DataFrame, spans: DataFrame, text: int, window: int) -> DataFrame:
+    """``doc_id, spans``: the spans of each document, each with the digest of the words at
+    its source coordinates. `packed` has ``row, doc_id``, and `text` is the text's place in
+    the row."""
+    spans = spans.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    place = ["source_id", "source_mark", "source_start", "size", "part"]
+    asked = spans.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set(F.struct(*place)).alias("asked"))
+    # Left, and with whole rows, so that this shuffle of the documents also serves the next join.
+    sources = packed.join(asked, "doc_id", "left").select(F.when(F.col("asked").isNotNull(), F.col("row")).alias("row"), "asked")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column(1).is_valid())
+            found = []
+            for raw, asked in zip(text_bytes(batch.column(0).field(text)), batch.column(1).to_pylist()):
+                words, known = _Words(raw), {}
+                for a in asked:
+                    if a["source_mark"] == words.mark:
+                        at = a["source_start"], a["size"]
+                        if at not in known:
+                            known[at] = words.digest(at[0], at[1] + window - 1)
+                        found.append((*(a[c] for c in place), known[at]))
+            columns = list(zip(*found)) or [[]] * 6
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())], [*place, "words"])
+
+    answers = sources.mapInArrow(run, ", ".join(f"{c} bigint" for c in place) + ", words binary")
+    return spans.join(answers, place).groupBy("doc_id").agg(F.collect_set(F.struct("mark", "start", "size", "words")).alias("spans"))
+
+
+def covered_words(words: _Words, spans: list[dict], window: int) -> np.ndarray:
+    """Which of a text's words lie in a span whose words are those at its source."""
+    edge = np.zeros(len(words.start) + 1, np.int64)
     for s in spans:
-        if s["mark"] == mark:
+        n = s["size"] + window - 1
+        if s["mark"] == words.mark and s["words"] and s["words"] == words.digest(s["start"], n):
             edge[s["start"]] += 1
-            edge[s["start"] + s["size"] + window - 1] -= 1
+            edge[s["start"] + n] -= 1
     return np.cumsum(edge[:-1]) > 0
 
 
@@ -190,22 +258,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     returns ``key, n_words, n_removed, kept_sha256`` instead, the last over the kept
     words joined by single spaces. Repeated rows, null and blank texts and null ids
     lose nothing to each other; other columns may have any name."""
-    stretches = repeated_stretches(docs, key, text, window)
-    spans = stretches.groupBy("doc_id").agg(F.collect_set(F.struct("mark", "start", "size")).alias("spans"))
+    path = fresh_dir(docs.sparkSession, "spans")
+    spans = long_spans(repeated_stretches(docs, key, text, window))
+    spans.write.parquet(path)
+    return cut_spans(docs, docs.sparkSession.read.schema(spans.schema).parquet(path), key, text, window, digest)
+
+
+def cut_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13, digest: bool = False) -> DataFrame:
+    """`docs` without the words of those spans that equal the words at their source; see
+    `remove_repeats` for the columns."""
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).cast("bigint").alias("doc_id"))
     if digest:
         packed = docs.select(F.struct(F.col(key), F.col(text)).alias("row"), F.col(key).cast("bigint").alias("doc_id"))
-    joined = packed.join(spans, "doc_id", "left").select(F.col(f"row.`{text}`").alias("text"), "spans", "row")
+    confirmed = confirmed_spans(packed, spans, 1 if digest else docs.columns.index(text), window)
+    joined = packed.join(confirmed, "doc_id", "left").select(F.col(f"row.`{text}`").alias("text"), "spans", "row")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cut, words, removed, digests = [], [], [], []
             for raw, spans in zip(text_bytes(batch.column(0)), batch.column(1).to_pylist()):
-                data = np.frombuffer(raw, np.uint8)
                 gone = np.empty(0, bool)
                 if spans:
-                    start, end = word_bounds(data)
-                    gone = covered_words(len(start), spans, _mark(word_hashes(data, start, end)), window)
+                    own = _Words(raw)
+                    data, end, gone = own.data, own.end, covered_words(own, spans, window)
                 if digest:
                     kept = raw.split()
                     words.append(len(kept))
