@@ -206,6 +206,17 @@ def test_packed_pieces_restore_the_ids(spark, texts):
     assert sorted(found) == sorted(expected)
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    # Made up for the test: texts that hold the tokenizer's own marks, whole and damaged.
+    texts = ["a <|endoftext|> b", "One<|startoftext|><|endoftext|>TWO's", "<|ENDOFTEXT|> <|endoftext|", "<|endoftext|>", "é<|endoftext|>\u0301 x", "<<|endoftext|>>", "plain"]
+    ids, bounds = packing.WordIds(Path(path).read_text(encoding="utf-8")).encode([t.encode() for t in texts], 2)
+    found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+    assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert found[0] == [320, 49407, 321, 2]
+
+
 def test_the_curve_visits_neighbours():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     order = np.argsort(packing.hilbert_keys(points, 3))

@@ -7,6 +7,7 @@ the last sequence of all has padding."""
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,7 +39,10 @@ def _byte_letters() -> dict[int, str]:
 
 class WordIds(dict):
     """Token ids of words, worked out when a word is first met. The tokenizer drops
-    white space and never merges across it, so a text's ids are those of its words."""
+    white space and never merges across it, so a text's ids are those of its words.
+
+    Added tokens, such as an end-of-text mark, are cut out of a text as it is written,
+    before its letters become small; each stands for its own id."""
 
     def __init__(self, tokenizer: str, most: int = 300_000) -> None:
         super().__init__()
@@ -46,6 +50,10 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True
         self.letters, self.most = _byte_letters(), most
         self.merge = self.tokenizer.model.tokenize
+        # A word has no white space, so a space in front keeps these apart from words.
+        self.added = {b" " + t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        longest = sorted((t[1:] for t in self.added), key=len, reverse=True)
+        self.cut = re.compile(b"(" + b"|".join(map(re.escape, longest)) + b")") if longest else None
         self._forget()
 
     def _forget(self) -> None:
@@ -62,9 +70,19 @@ class WordIds(dict):
             ids = self.parts[part] = [t.id for t in self.merge(letters)]
         return ids
 
+    def _words(self, text: bytes) -> list[bytes]:
+        if not self.cut or not self.cut.search(text):
+            return text.lower().split()
+        words = []
+        for i, part in enumerate(self.cut.split(text)):
+            words += [b" " + part] if i % 2 else part.lower().split()
+        return words
+
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8", "replace")
-        if text.isalpha() and text.isascii():
+        if word in self.added:
+            ids = [self.added[word]]
+        elif text.isalpha() and text.isascii():
             ids = [t.id for t in self.merge(text)]
         elif _PLAIN.fullmatch(text):
             ids = [i for part in _PARTS.findall(text.lower()) for i in self._part(part)]
@@ -81,7 +99,7 @@ class WordIds(dict):
             self._forget()
         words, count = [], []
         for text in texts:
-            own = text.lower().split()
+            own = self._words(text)
             count.append(len(own))
             words += own
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
