@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordhoard.llm import convnet, packing, rules, sharding, simhash, substring, subwords, urls, vectors, warc
+from wordhoard.llm import convnet, packing, phrases, rules, sharding, simhash, substring, subwords, tokencounts, urls, vectors, warc
 from wordhoard.llm.labelled import held_out
 from wordhoard.sources.workspace import fresh_dir
 
@@ -105,3 +105,21 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     model = Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return subwords.encoding_digest(docs, model).select("doc_id", "encoded.*")
+
+
+TOKEN_LIMIT = 1024
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than a context
+    window of 1,024. `tokenizers` is as for the packed sequences."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    counted = tokencounts.count_tokens(docs, path).select("doc_id", "n_bytes", tokencounts.tokens_in().alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words keep together best."""
+    return phrases.collocations(_table(spark, folder, "documents"), least=100, top=2000)
