@@ -93,9 +93,10 @@ def test_phrases_are_exact_whatever_the_sample_proposes(spark, sample):
         for piece in re.split("[.,;:!?\n-\r]", (text or "").replace("K", "k")):
             w = re.findall("[^ \t]+", piece)
             counts.update((lang or "und", " ".join(w[i : i + n]), n) for n in range(1, 6) for i in range(len(w) - n + 1))
+            counts[lang or "und", "", 0] += len(w)
     found = phrases.frequent_phrases(df, 12, sample=sample).collect()
     assert len(found) == len({(x.group, x.phrase) for x in found})
-    assert {tuple(x) for x in found} == {(*p, n) for p, n in counts.items() if n >= 12 or p[2] == 1}
+    assert {tuple(x) for x in found} == {(*p, n) for p, n in counts.items() if n >= 12 or p[2] == 0}
 
 
 def test_collocations_equal_a_plain_version(spark):

@@ -3,17 +3,20 @@
 A phrase can only be frequent if the same phrase without its first and without its last
 word is. A sample of the documents proposes the frequent phrases. One pass over all
 documents then counts what was proposed and its border: every phrase with both shorter
-ones proposed. If a border phrase turns out to be frequent, longer ones may have been
-missed, so it joins the proposals and a further pass counts what that opens up, until
-nothing new is frequent. The result is exact whatever the sample holds.
-
-The proposals are kept as a filter of fixed size. A false hit only means a phrase that is
-counted in vain, and a corpus with far more proposals than the filter was made for gets
+ones proposed. If a border phrase turns out to be frequent, the sample has missed it, and
+longer phrases around it may be missing too. The second pass therefore goes on from the
+phrases that are frequent: it counts them again by their spelling, since the first pass
+told them apart by hashes only, and with them every longer phrase that the misses open
+up, whatever its length. Nothing frequent is then left out, whatever the sample holds.
+
+Sets of phrases are kept as filters of fixed size. A false hit only means a phrase that is
+counted in vain, and a corpus with far more proposals than a filter was made for gets
 closer to counting every phrase, still exactly."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -98,34 +101,35 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, first
 
 
-class _Proposed:
+class _Phrases:
     """A set of phrases by their hashes, in a fixed number of bits."""
 
-    def __init__(self, words: np.ndarray) -> None:
-        self.words = words
+    def __init__(self, hashes: DataFrame) -> None:
+        """The values of a column of hashes. They are put together in Spark: however many
+        there are, at most one number for each 64 bits comes back."""
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                place = np.concatenate(_places(batch.column(0).to_numpy().view(np.uint64)))
+                bit = np.uint64(1) << (place & np.uint64(63))
+                yield pa.RecordBatch.from_arrays([pa.array((place >> np.uint64(6)).astype(np.int64)), pa.array(bit.view(np.int64))], ["word", "bits"])
+
+        found = hashes.mapInArrow(places, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.bits = np.zeros(FILTER_BITS // 64, np.uint64)
+        self.bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         found = np.ones(len(hashes), bool)
         for place in _places(hashes):
-            found &= (self.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+            found &= (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
         return found
 
-    def joined(self, hashes: np.ndarray) -> _Proposed:
-        words = self.words.copy()
-        for place in _places(hashes):
-            np.bitwise_or.at(words, place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
-        return _Proposed(words)
-
-    @classmethod
-    def none(cls) -> _Proposed:
-        return cls(np.zeros(FILTER_BITS // 64, np.uint64))
-
 
 def _places(hashes: np.ndarray) -> list[np.ndarray]:
     return [mix(hashes + np.uint64(i)) % np.uint64(FILTER_BITS) for i in range(1, _PROBES + 1)]
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``hash, n``: how often each phrase occurs in a block."""
     for data, starts, groups in _blocks(batches, 4 * BLOCK_BYTES):
         block = _Block(data, starts, groups)
@@ -138,93 +142,99 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count, pa.int64())], ["hash", "n"])
 
 
-def _count(proposed: _Proposed, earlier: _Proposed | None):
-    """Exact counts, block by block, of all phrases whose two shorter ones are proposed and
-    were not both proposed in an `earlier` pass; without one, single words as well."""
+class _Level(NamedTuple):
+    """Phrases of one length in a block: ``at`` has the places where they begin, ``number``
+    which phrase begins there; the other two have a value for each phrase."""
+
+    at: np.ndarray
+    number: np.ndarray
+    first: np.ndarray
+    hash: np.ndarray
+
+    def among(self, chosen: np.ndarray) -> _Level:
+        """Only the places where one of the chosen phrases begins."""
+        stay = chosen[self.number]
+        return self._replace(at=self.at[stay], number=self.number[stay])
+
+    def longer(self, block: _Block, n: int) -> tuple[_Level, np.ndarray]:
+        """The phrases of `n` words made up of two of these, and at which of these places
+        they begin."""
+        go_on = np.flatnonzero(np.diff(self.at) == 1)
+        go_on = go_on[block.piece[self.at[go_on]] == block.piece[self.at[go_on] + n - 1]]
+        keys = self.number[go_on].astype(np.int64) << 32 | block.word[self.at[go_on] + n - 1]
+        number, first = _numbered(keys)
+        hashes = mix(self.hash[keys[first] >> 32] * _MANY + block.hash[keys[first] & 0xFFFFFFFF])
+        return _Level(self.at[go_on], number, first, hashes), go_on
+
+
+def _border_counts(proposed: _Phrases):
+    """``hash, n``: how often each phrase occurs in a block whose two shorter ones are
+    proposed; single words always count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, starts, groups in _blocks(batches, 4 * BLOCK_BYTES):
             block = _Block(data, starts, groups)
-            number, first, at = block.word, block.first, np.arange(len(block.word))
-            hashes = block.hash
+            level = _Level(np.arange(len(block.word)), block.word, block.first, block.hash)
             for n in range(1, LONGEST + 1):
                 if n > 1:
-                    # `at` has the places of proposed phrases of n - 1 words. Where two follow
-                    # each other in one piece of text, they make up a phrase of n words.
-                    go_on = np.flatnonzero(np.diff(at) == 1)
-                    go_on = go_on[block.piece[at[go_on]] == block.piece[at[go_on] + n - 1]]
-                    old = None if before is None else before[number[go_on]] & before[number[go_on + 1]]
-                    keys = number[go_on].astype(np.int64) << 32 | block.word[at[go_on] + n - 1]
-                    at = at[go_on]
-                    number, first = _numbered(keys)
-                    hashes = mix(hashes[keys[first] >> 32] * _MANY + block.hash[keys[first] & 0xFFFFFFFF])
-                known = proposed.has(hashes)
-                before = None if earlier is None else earlier.has(hashes)
-                count = np.bincount(number, minlength=len(first))
-                if earlier is None:
-                    out = np.arange(len(first))
-                else:
-                    out = np.flatnonzero(~old[first]) if n > 1 else np.empty(0, np.int64)
-                if len(out):
-                    place = at[first[out]]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            block.groups.dictionary.take(pa.array(block.group[place])),
-                            block.phrases(n, place),
-                            pa.array(np.full(len(out), n, np.int32)),
-                            pa.array(hashes[out].view(np.int64)),
-                            pa.array(known[out]),
-                            pa.array(count[out], pa.int64()),
-                        ],
-                        ["group", "phrase", "size", "hash", "known", "n"],
-                    )
-                stay = known[number]
-                at, number = at[stay], number[stay]
+                    level, _ = level.among(proposed.has(level.hash)).longer(block, n)
+                count = np.bincount(level.number, minlength=len(level.first))
+                yield pa.RecordBatch.from_arrays([pa.array(level.hash.view(np.int64)), pa.array(count, pa.int64())], ["hash", "n"])
 
     return run
 
 
-def _filter_of(hashes: DataFrame) -> _Proposed:
-    """A filter of the hashes in a column `hash`, put together in Spark: however many there
-    are, at most one number for each 64 bits of the filter comes back."""
+def _spelled_counts(proposed: _Phrases, frequent: _Phrases):
+    """``group, phrase, size, n`` of the phrases in a block that the first pass found to be
+    frequent or could not count for want of a proposal. A row of size 0 has the number
+    of words."""
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = np.concatenate(_places(batch.column(0).to_numpy().view(np.uint64)))
-            bit = np.uint64(1) << (place & np.uint64(63))
-            yield pa.RecordBatch.from_arrays([pa.array((place >> np.uint64(6)).astype(np.int64)), pa.array(bit.view(np.int64))], ["word", "bits"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, starts, groups in _blocks(batches, 4 * BLOCK_BYTES):
+            block = _Block(data, starts, groups)
+            names = block.groups.dictionary
+            words = np.bincount(block.group, minlength=len(names))
+            yield _counted(names, pa.array([""] * len(names)), 0, words)
+            level = _Level(np.arange(len(block.word)), block.word, block.first, block.hash)
+            chosen = frequent.has(level.hash)
+            for n in range(1, LONGEST + 1):
+                if n > 1:
+                    shorter = level.among(chosen)
+                    known = proposed.has(shorter.hash)[shorter.number]
+                    level, go_on = shorter.longer(block, n)
+                    counted = (known[go_on] & known[go_on + 1])[level.first]
+                    chosen = frequent.has(level.hash) | ~counted
+                out = np.flatnonzero(chosen)
+                place = level.at[level.first[out]]
+                count = np.bincount(level.number, minlength=len(level.first))[out]
+                yield _counted(names.take(pa.array(block.group[place])), block.phrases(n, place), n, count)
 
-    found = hashes.mapInArrow(places, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = _Proposed.none().words.copy()
-    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return _Proposed(words)
+    return run
+
+
+def _counted(group: pa.Array, phrase: pa.Array, size: int, count: np.ndarray) -> pa.RecordBatch:
+    columns = [group, phrase, pa.array(np.full(len(count), size, np.int32)), pa.array(count, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["group", "phrase", "size", "n"])
 
 
 def frequent_phrases(texts: DataFrame, least: int, group: str = "lang", text: str = "text", sample: int = 16) -> DataFrame:
     """``group, phrase, size, n``: every phrase of 1 to 5 words that occurs at least `least`
-    times in the texts of its group, with its number of words and of occurrences, and
-    every single word however rare.
+    times in the texts of its group, with its number of words and of occurrences. A row
+    of size 0 for each group with an empty phrase has its number of words.
 
     One text in `sample`, chosen by its hash, proposes phrases: those found there at least
-    three quarters as often as a phrase with `least` occurrences would be on average."""
+    half as often as a phrase with `least` occurrences would be on average."""
     rows = texts.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), F.col(text).cast("string").alias("text"))
     rows = rows.where(F.col("text").isNotNull())
     chosen = rows.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(sample)) == 0)
-    counted = chosen.mapInArrow(_sampled, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    proposed, earlier, passes = _filter_of(counted.where(F.col("n") * sample >= 0.75 * least).select("hash")), None, []
-    while True:
-        kind = "group string, phrase string, size int, hash bigint, known boolean, n bigint"
-        counts = rows.mapInArrow(_count(proposed, earlier), kind).groupBy("group", "phrase", "size", "hash", "known").agg(F.sum("n").alias("n"))
-        passes.append(checkpointed(counts.where((F.col("n") >= least) | (F.col("size") == 1))))
-        missed = passes[-1].where((F.col("n") >= least) & ~F.col("known") & (F.col("size") < LONGEST)).select("hash")
-        if missed.isEmpty():
-            break
-        more = _filter_of(missed)
-        proposed, earlier = _Proposed(proposed.words | more.words), proposed
-    found = passes[0]
-    for counts in passes[1:]:
-        found = found.unionByName(counts)
-    return found.select("group", "phrase", "size", "n")
+
+    def hashes(counts: DataFrame, bound: float) -> DataFrame:
+        return counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= bound).select("hash")
+
+    proposed = _Phrases(hashes(chosen.mapInArrow(_sample_counts, "hash bigint, n bigint"), 0.5 * least / sample))
+    frequent = _Phrases(hashes(rows.mapInArrow(_border_counts(proposed), "hash bigint, n bigint"), least))
+    spelled = rows.mapInArrow(_spelled_counts(proposed, frequent), "group string, phrase string, size int, n bigint")
+    return spelled.groupBy("group", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def _words(phrase: str, first: int | Column, count: int | Column) -> Column:
@@ -242,8 +252,8 @@ def collocations(texts: DataFrame, least: int = 100, top: int = 2000, group: str
     line ends. Null texts have no words, a null group is ``und``, repeated rows count each
     time, and an empty table gives no rows."""
     counts = checkpointed(frequent_phrases(texts, least, group, text))
-    sizes = counts.where("size = 1").groupBy("group").agg(F.sum("n").alias("words"))
-    frequent = counts.where(F.col("n") >= least)
+    sizes = counts.where("size = 0").select("group", F.col("n").alias("words"))
+    frequent = counts.where("size > 0")
     phrases = frequent.where("size > 1")
     # A phrase is as frequent as a longer one around it only if it is also as frequent as
     # one with a single further word, and that one is in the table too.

@@ -28,8 +28,10 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 #: it are encoded alike wherever they stand.
 _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _LEADING = re.compile(f"[{_SPACE}]*")
-#: Words that are one part of one byte a letter, with the space before them.
+#: Words of these characters can be cut into parts here, as the tokenizer cuts them.
 _LETTERS = re.compile(" ?[A-Za-z]+")
+_PLAIN = re.compile("[\t\n ]?[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[!-/:-@[-`{-~]+|[\t\n]")
 #: Endings that are cut off a word whole. Before its last letter is there, such an ending
 #: is an apostrophe and a letter, a token each.
 _ENDINGS = {"'re", "'ve", "'ll"}
@@ -53,11 +55,15 @@ class PrefixCounts(dict):
                 self.tokens.add_word(token, (i, len(token)))
         self.tokens.make_automaton()
         self.pairs: dict[int, bool] = {}
+        own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [b for b in range(256) if b not in own]
+        self.letters = {b: 256 + i for i, b in enumerate(rest)}  # printable stand-ins for the other bytes
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
-        self.new: list[np.ndarray] = []  # counts of words met since `flat` was last extended
+        self.parts: dict[str, array] = {}
+        self.new, self.new_sizes = array("i"), []  # of words met since the arrays were last extended
         self.flat, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def _fit(self, left: int, right: int) -> bool:
@@ -71,6 +77,9 @@ class PrefixCounts(dict):
 
     def _part(self, letters: str) -> array:
         """Tokens of every prefix of a part that the tokenizer merges as a whole."""
+        found = self.parts.get(letters)
+        if found:
+            return found
         counts, last, known = array("i", bytes(4 * len(letters))), array("q", bytes(8 * len(letters))), self.pairs.get
         for end, (token, size) in self.tokens.iter(letters):
             if not counts[end]:
@@ -81,29 +90,35 @@ class PrefixCounts(dict):
                 fit = known(last[before] << 32 | token)
                 if fit or (fit is None and self._fit(last[before], token)):
                     counts[end], last[end] = counts[before] + 1, token
+        if letters in _ENDINGS:
+            counts[1] = 2
+        self.parts[letters] = counts
         return counts
 
-    def _word(self, word: str) -> np.ndarray:
+    def _word(self, word: str) -> array:
         """Tokens of every prefix of white space and the word after it."""
         if _LETTERS.fullmatch(word):
-            return np.frombuffer(self._part(word.replace(" ", "Ġ")), np.int32)
-        found, total = [], 0
-        for letters, (start, end) in self.cut(word):
-            part = np.frombuffer(self._part(letters), np.int32)
-            if len(part) > end - start:  # letters stand for bytes: keep the ends of characters
-                part = part[np.cumsum([len(c.encode()) for c in word[start:end]]) - 1]
-            if word[start:end] in _ENDINGS:
-                part = np.array([1, 2, part[2]], np.int32)
-            found.append(part + np.int32(total))
-            total = int(found[-1][-1])
-        counts = np.concatenate(found)
+            return self._part(word.replace(" ", "Ġ"))
+        if _PLAIN.fullmatch(word):
+            parts = [p.encode().decode("latin-1").translate(self.letters) for p in _PARTS.findall(word)]
+        else:
+            parts = [letters for letters, _ in self.cut(word)]
+        counts, total = array("i"), 0
+        for letters in parts:
+            counts.extend([total + n for n in self._part(letters)])
+            total = counts[-1]
+        if not word.isascii():  # letters stand for bytes: keep the last one of each character
+            after = np.frombuffer(word.encode()[1:] + b" ", np.int8)
+            counts = array("i", np.frombuffer(counts, np.int32)[after >= -64].tobytes())
         space = _LEADING.match(word).end()
         if 1 < space < len(word):  # until a word follows, its last space belongs to the others
             counts[space - 1] = self._word(word[:space])[-1]
         return counts
 
     def __missing__(self, word: str) -> int:
-        self.new.append(self._word(word))
+        counts = self._word(word)
+        self.new.extend(counts)
+        self.new_sizes.append(len(counts))
         self[word] = at = len(self)
         return at
 
@@ -115,9 +130,9 @@ class PrefixCounts(dict):
             words += _WORDS.findall(text)
             bounds.append(len(words))
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        self.flat = np.concatenate([self.flat, *self.new])
-        self.sizes = np.concatenate([self.sizes, np.array([len(x) for x in self.new], np.int64)])
-        self.new = []
+        self.flat = np.concatenate([self.flat, np.array(self.new, np.int32)])
+        self.sizes = np.concatenate([self.sizes, np.array(self.new_sizes, np.int64)])
+        self.new, self.new_sizes = array("i"), []
         ends = np.cumsum(self.sizes)
         size, last = self.sizes[at], ends[at] - 1
         tokens = np.r_[0, np.cumsum(self.flat[last])]
