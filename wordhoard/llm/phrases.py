@@ -131,7 +131,7 @@ def _places(hashes: np.ndarray) -> list[np.ndarray]:
 
 def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``hash, n``: how often each phrase occurs in a block."""
-    for data, starts, groups in _blocks(batches, 4 * BLOCK_BYTES):
+    for data, starts, groups in _blocks(batches, BLOCK_BYTES):
         block = _Block(data, starts, groups)
         word = block.hash[block.word]
         total, found = word, [word]
@@ -172,7 +172,7 @@ def _border_counts(proposed: _Phrases):
     proposed; single words always count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data, starts, groups in _blocks(batches, 4 * BLOCK_BYTES):
+        for data, starts, groups in _blocks(batches, BLOCK_BYTES):
             block = _Block(data, starts, groups)
             level = _Level(np.arange(len(block.word)), block.word, block.first, block.hash)
             for n in range(1, LONGEST + 1):
@@ -190,7 +190,7 @@ def _spelled_counts(proposed: _Phrases, frequent: _Phrases):
     of words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data, starts, groups in _blocks(batches, 4 * BLOCK_BYTES):
+        for data, starts, groups in _blocks(batches, BLOCK_BYTES):
             block = _Block(data, starts, groups)
             names = block.groups.dictionary
             words = np.bincount(block.group, minlength=len(names))
