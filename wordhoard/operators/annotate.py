@@ -28,6 +28,11 @@ TOKEN = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+|[^\p{L}\p{N}" + ASCII_SPACE + "
 PIECE = TOKEN + "|[" + ASCII_SPACE + "]++"
 
 
+def token_list(text: str) -> F.Column:
+    """The tokens of a text in order, as an array; null for a null text."""
+    return F.regexp_extract_all(F.col(text), F.lit(TOKEN), 0)
+
+
 def tokenize(texts: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
     """``<id_col>, idx, token, begin, end`` for every token, idx from 0 per text,
     begin/end the code-point offsets of the first and last character (inclusive).

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordhoard.operators import annotate as an
 from wordhoard.operators import tags as tg
+from wordhoard.operators.taggers import ChainTagger, score_tagger, tag_examples, with_tags
 from wordhoard.operators.validate import tagged_doc_problems
 from wordhoard.sources.tables import read_table, table_path
 from wordhoard.sources.workspace import checkpointed, fresh_dir
@@ -78,6 +79,30 @@ def annotate_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return annotate(spark, _samples(spark, folder), folder, f"{fresh_dir(spark, 'tokens')}/tokens")
 
 
+def train_taggers(spark: SparkSession, folder: str) -> DataFrame:
+    """``kind, n_train, n_test, n_correct, accuracy, baseline`` of a part-of-speech and an
+    entity tagger learned from the externally tagged documents. Every fifth document is
+    kept for testing.
+
+    The run's folder gets both taggers, for later texts, and the samples' tokens with a
+    tag of each kind. Without examples every tag is null."""
+    run = fresh_dir(spark, "taggers")
+    held_out = F.col("doc_id") % 5 == 0
+    taggers, reports = {}, []
+    for kind in ("pos", "ner"):
+        examples = checkpointed(tag_examples(_tagged(spark, folder), f"{kind}_tags"))
+        train = examples.where(~held_out)
+        taggers[kind] = ChainTagger.learn(train)
+        taggers[kind].save(spark, f"{run}/{kind}")
+        test = with_tags(examples.where(held_out), {"predicted": taggers[kind]})
+        reports.append(score_tagger(train, test).select(F.lit(kind).alias("kind"), "*"))
+    tokens = _samples(spark, folder).select("sample_id", an.token_list("text").alias("tokens"))
+    tagged = with_tags(tokens, taggers).select("sample_id", F.posexplode(F.arrays_zip("tokens", "pos", "ner")).alias("idx", "t"))
+    tagged.select("sample_id", F.col("idx").cast("bigint"), F.col("t.tokens").alias("token"), "t.pos", "t.ner").write.parquet(f"{run}/tokens")
+    reports[0].unionByName(reports[1]).write.parquet(f"{run}/report")
+    return spark.read.parquet(f"{run}/report")
+
+
 def _reports(spark: SparkSession, counts: DataFrame, run: str) -> None:
     """Write the side reports derived from stored pair counts."""
     tg.top_pairs(counts, 20).write.parquet(f"{run}/top_pairs")
