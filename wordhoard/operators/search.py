@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordhoard.functions.text import SPACE_RUN, clean_document, search_terms, split_words
+from wordhoard.operators.index import explode_postings
 from wordhoard.sources.workspace import checkpointed
 
 # Terms never hold ASCII whitespace, so a space-joined sorted term list is an exact
@@ -46,18 +47,33 @@ def query_phrases(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", phrase.alias("phrase")).where(F.col("phrase").rlike(r"^[a-z ]+\z"))
 
 
-def match_phrases(phrases: DataFrame, files: DataFrame) -> DataFrame:
-    """``query_id, doc`` for every document with a file (``path, doc, cleaned``) that has
-    the words of the phrase next to each other. Only files that hold all its words are
-    read for the phrase, and each distinct phrase is answered once."""
-    terms = phrases.select(F.col("phrase").alias("query_id"), F.explode(F.array_distinct(F.split("phrase", " "))).alias("term"))
-    words = files.select(F.explode(F.array_distinct(split_words("cleaned"))).alias("word"), F.col("path").alias("doc"))
-    candidates = match_all_terms(terms.distinct(), words).toDF("phrase", "path")
+def word_positions(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``word, path, doc, positions``: where each `wanted` word (column ``word``) stands in
+    each cleaned file (``path, doc, cleaned``), counted in words from 0, in order."""
+    found = explode_postings(files).join(wanted.select("word").distinct(), "word", "left_semi")
+    return found.groupBy("word", "path", "doc").agg(F.sort_array(F.collect_list("word_no")).alias("positions"))
 
-    def spaced(text: str) -> Column:
-        return F.concat(F.lit(" "), F.col(text), F.lit(" "))
 
-    found = candidates.join(files, "path").where(F.contains(spaced("cleaned"), spaced("phrase"))).select("phrase", "doc").distinct()
+def match_phrases(phrases: DataFrame, files: DataFrame) -> DataFrame:
+    """``query_id, doc`` for every document with a file (``path, doc, cleaned``) that has
+    the words of the phrase next to each other. Each distinct phrase is answered once.
+
+    A file that has all words of a phrase holds it if their positions, each moved back by
+    the word's place in the phrase, have one in common. Only positions are brought
+    together, never texts."""
+    terms = phrases.select("phrase").distinct().select("phrase", F.posexplode(F.split("phrase", " ")).alias("place", "word"))
+    positions = checkpointed(word_positions(files, terms))
+    longer = F.contains("phrase", F.lit(" "))
+    sets = terms.where(longer).select(F.col("phrase").alias("query_id"), F.col("word").alias("term")).distinct()
+    candidates = match_all_terms(sets, positions.select("word", F.col("path").alias("doc"))).toDF("phrase", "path")
+    places = candidates.select("phrase", "path", F.posexplode(F.split("phrase", " ")).alias("place", "word"))
+    starts = places.join(positions, ["word", "path"]).select(
+        "phrase", "path", "doc", F.transform("positions", lambda p: p - F.col("place")).alias("starts")
+    )
+    common = F.reduce(F.col("all"), F.get("all", F.lit(0)), F.array_intersect)
+    found = starts.groupBy("phrase", "path", "doc").agg(F.collect_list("starts").alias("all")).where(F.size(common) > 0)
+    single = terms.where(~longer).join(positions, "word")
+    found = found.select("phrase", "doc").unionByName(single.select("phrase", "doc")).distinct()
     return phrases.join(found, "phrase").select("query_id", "doc")
 
 
