@@ -9,6 +9,8 @@ from wordhoard.operators import annotate as an
 from wordhoard.operators import tags as tg
 from wordhoard.operators.taggers import ChainTagger, score_tagger, tag_examples, with_tags
 from wordhoard.operators.validate import tagged_doc_problems
+from wordhoard.operators.wordvectors import vectors_for_unknown
+from wordhoard.plans.corpus import clean_documents
 from wordhoard.sources.tables import read_table, table_path
 from wordhoard.sources.workspace import checkpointed, fresh_dir
 
@@ -50,6 +52,13 @@ def embed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def vectors_for_unknown_words(spark: SparkSession, folder: str) -> DataFrame:
+    """``word, vector`` for every corpus word that the supplied vectors lack, in their space.
+    Unioned with them, the table gives `embed_tokens` a vector for these words too."""
+    words = read_table(spark, folder, "word_vectors")
+    return vectors_for_unknown(clean_documents(spark, folder), words, VECTOR_DIM)
+
+
 def tag_pos(spark: SparkSession, folder: str) -> DataFrame:
     """``sample_id, idx, token, pos`` from the supplied lexicon and spelling rules."""
     tokens = an.tokenize(_samples(spark, folder), "sample_id")
