@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 from datetime import date, datetime, timezone
 
 from wordhoard.operators.newsgroups import NewsgroupModel, accuracy
 from wordhoard.operators.ranking import best_matches, closest_words
 from wordhoard.plans.discovery import newsgroup_topics
+from wordhoard.sources.tables import NEWSFILES
 from wordhoard.streaming.jobs import SearchTrendStream
 
 
@@ -96,6 +98,20 @@ def test_topics_cover_every_article(spark, sf001):
     assert all(x.mix is None or (abs(sum(x.mix) - 1) < 1e-6 and len(x.topic_words) == 8) for x in found)
 
 
+def test_a_text_posted_very_often_keeps_its_words(spark, tmp_path):
+    r, day = random.Random(8), datetime(2026, 3, 1)
+    texts = ["unbeatable offer"] * 30 + [" ".join(["the", *r.choices(string.ascii_lowercase, k=9), f"word{c}"]) for c in string.ascii_lowercase] * 2
+    texts += ["the", "to be", "", None, "12"]
+    rows = [(f"a/{i}.txt", "g", text, 1, day, day) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, NEWSFILES).write.parquet(f"{tmp_path}/full/newsfiles.parquet")
+    found = {int(x.path[2:-4]): x for x in newsgroup_topics(spark, f"{tmp_path}/full", topics=3, slots=1 << 12, leading=40).collect()}
+    assert {i for i, x in found.items() if x.mix is None} == {i for i, x in found.items() if x.topic is None} == {84, 85, 86}
+    assert len({found[i].topic for i in range(30)}) == 1
+    assert {"unbeatable", "offer"} <= set(found[0].topic_words)
+    spark.createDataFrame(rows[-2:], NEWSFILES).write.parquet(f"{tmp_path}/none/newsfiles.parquet")
+    assert {(x.topic, x.mix) for x in newsgroup_topics(spark, f"{tmp_path}/none").collect()} == {(None, None)}
+
+
 def test_search_trends_count_late_queries_for_their_own_day(spark, tmp_path):
     def at(day, hour):
         return datetime(2026, 3, day, hour, tzinfo=timezone.utc)
