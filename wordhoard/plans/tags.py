@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordhoard.operators import annotate as an
 from wordhoard.operators import tags as tg
+from wordhoard.operators.association import associations
 from wordhoard.operators.taggers import ChainTagger, score_tagger, tag_examples, with_tags
 from wordhoard.operators.validate import tagged_doc_problems
 from wordhoard.operators.wordvectors import vectors_for_unknown
@@ -191,6 +192,13 @@ def pos_ner_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return tg.crosstab(tg.pair_counts(_tagged(spark, folder)))
 
 
+def tag_pair_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """``pos, ner, count, expected, related``: which tags of a token go together more or less
+    often than chance. Copies of a tagged document count once."""
+    tagged = _tagged(spark, folder).dropDuplicates(["doc_id", "tagger", "tagged_at"])
+    return associations(checkpointed(tg.aligned_pair_counts(tagged).where("pos is not null and ner is not null")))
+
+
 def tagger_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Agreement of the tagger versions on the documents both tagged."""
     return tg.tagger_agreement(_tagged(spark, folder))
