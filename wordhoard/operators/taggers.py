@@ -7,7 +7,8 @@ algorithm. Token features are hashed into a fixed number of slots, so a model ha
 size however many different words it has seen.
 
 Each pass over the examples trains one copy of the model per partition, side by side, and
-averages the changes, slot by slot, over the copies that made any."""
+averages the changes, slot by slot, over the copies that made any. Spark's driver holds one
+number per slot and tag."""
 
 from __future__ import annotations
 
