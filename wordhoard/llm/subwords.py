@@ -4,7 +4,8 @@ The distinct words of a batch are laid end to end and indexed by a suffix array.
 piece of the vocabulary is looked up there by binary search, which gives all places
 where it occurs: the edges of a lattice over the words. The edges, sorted by position,
 are then relaxed in rounds: each word joins the two neighbouring symbols whose edge has
-the best score, the leftmost first, until no edge joins two symbols."""
+the best score, the leftmost first, until no edge joins two symbols. Long words take their
+edges from a queue instead, in the same order, so that time grows with their length only."""
 
 from __future__ import annotations
 
@@ -12,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import repeat
 
 import numpy as np
@@ -23,6 +25,8 @@ from sentencepiece import SentencePieceProcessor
 from wordhoard.llm.words import text_bytes
 
 SPACE = "▁"
+#: Words of more letters are relaxed one at a time.
+LONG_WORD = 200
 _WORDS = re.compile(rb" +[^ ]*")
 
 
@@ -78,6 +82,38 @@ class PieceCodec:
         order = np.argsort(start, kind="stable")
         return start[order], np.repeat(sizes, count)[order], np.repeat(ids, count)[order]
 
+    def _relax_long(self, start: np.ndarray, length: np.ndarray, piece: np.ndarray, symbol: np.ndarray, begins: np.ndarray) -> None:
+        """Relax the edges of one word, best score first, then leftmost. Updates which
+        letters begin a symbol, and which one."""
+        n = len(begins)
+        edges = np.searchsorted(start, np.arange(n + 1)).tolist()  # where those of each letter begin
+        score = self.order[piece]
+        pairs = length == 2
+        queue = (score[pairs] * n + start[pairs]).tolist()
+        heapify(queue)
+        sizes, scores = length.tolist(), score.tolist()
+        end = list(range(1, n + 1))  # of the symbol that begins at a letter, 0 if none does
+        before = list(range(-1, n - 1))  # where the symbol in front begins
+        while queue:
+            best, at = divmod(heappop(queue), n)
+            middle = end[at]
+            if not 0 < middle < n:
+                continue
+            edge = next(e for e in range(edges[at], edges[at + 1]) if scores[e] == best)
+            if end[middle] != at + sizes[edge]:
+                continue
+            end[at], end[middle] = end[middle], 0
+            symbol[at] = piece[edge]
+            if end[at] < n:
+                before[end[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and end[left] < n:
+                    both = end[end[left]] - left
+                    for e in range(edges[left], edges[left + 1]):
+                        if sizes[e] == both:
+                            heappush(queue, scores[e] * n + left)
+        begins[:] = np.array(end) > 0
+
     def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one word after the other, and how many each has."""
         text = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32)
@@ -90,6 +126,11 @@ class PieceCodec:
         word = np.searchsorted(first, start, "right") - 1
         symbol = np.array([self.pieces.get(chr(c), -1) for c in letters])[codes]  # that begins here
         begins = np.ones(len(text) + 1, bool)
+        for w in np.flatnonzero(size > LONG_WORD).tolist():
+            own = slice(*np.searchsorted(start, [first[w], first[w] + size[w]]))
+            self._relax_long(start[own] - first[w], length[own], piece[own], symbol[first[w] :], begins[first[w] : first[w] + size[w]])
+        short = size[word] <= LONG_WORD
+        start, length, piece, word = start[short], length[short], piece[short], word[short]
         while len(start):
             alive = begins[start] & begins[start + length]
             start, length, piece, word = start[alive], length[alive], piece[alive], word[alive]
