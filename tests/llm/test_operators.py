@@ -259,6 +259,19 @@ def test_archives_give_the_pages_back(spark, tmp_path):
         assert first != i or r["payload"] == (h or "").encode()
 
 
+def test_archived_payload_full_of_false_records(spark, tmp_path):
+    # made-up page: each false record claims to last to the end of the payload
+    html = "".join(f"\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: {(20_000 - i) * 40}" for i in range(20_000))
+    warc.write_archives(spark.createDataFrame([(1, "u", html), (2, "u", "b")], "page_id bigint, url string, html string").coalesce(1), f"{tmp_path}/out")
+    found = {r["id"]: r["payload"] for r in warc.read_archives(spark, f"{tmp_path}/out", payload=True).collect()}
+    assert found == {"<urn:page:1>": html.encode(), "<urn:page:2>": b"b"}
+
+
+def test_no_pages_no_records(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{tmp_path}/out")
+    assert warc.read_archives(spark, f"{tmp_path}/out").collect() == []
+
+
 def test_url_parts_and_rules(spark):
     cases = [
         ("http://WWW.Example.com/en/a?b=1#c", "www.example.com", "/en/a", "www.example.com/en/"),
@@ -309,3 +322,13 @@ def test_subwords_equal_the_library(spark, texts):
     decoded = subwords.decode_ids(encoded.drop("text"), model).orderBy("id").collect()
     assert [r["text"] for r in decoded] == odd
     encoded.unpersist()
+    assert subwords.encode_texts(df.limit(0), model).collect() == []
+
+
+def test_long_words_equal_the_library():
+    model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
+    r = random.Random(5)
+    words = ["a" * 5000, "international" * 400, "日本語の" * 300, "".join(r.choices("abcdeinrst", k=100_000)), "".join(r.choices(["the", "ing", "Σ", "q", "\u200b"], k=9000))]
+    codec, library = subwords.PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    for text in [*words, " ".join(words[:3]) + " short"]:
+        assert codec.encode([text.encode()])[0].tolist() == library.encode(text)

@@ -96,23 +96,30 @@ class _Candidate:
 
 
 def _candidates(payload: bool):
+    """Every candidate with its successor's offset. Only one that begins where the record
+    before it ends has its payload read, so false records in a payload cost no more than
+    their headers."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, at, open_ = None, 0, []
+        file, at, due, record = None, 0, 0, None
         for batch in batches:
             rows = []
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if name != file:
-                    file, at, open_ = name, 0, []
+                    file, at, due, record = name, 0, 0, None
                 piece = value + BREAK.encode()
-                for c in open_:
-                    c.feed(piece)
+                if record:
+                    record.feed(piece)
                 skip = 2 if value.startswith(b"\r\n") else 0  # the end of a payload that closes with a line break
                 if value.startswith(b"WARC/1.", skip):
                     c = _Candidate(file, at + skip, value[skip:], payload)
-                    if c.size >= 0:
-                        open_.append(c)
-                rows += [c.row() for c in open_ if not c.need]
-                open_ = [c for c in open_ if c.need]
+                    if c.size >= 0 and c.at == due:
+                        record, due = c, c.next
+                    elif c.size >= 0:
+                        rows.append((c.file, c.at, c.next, *[None] * 6))
+                if record and not record.need:
+                    rows.append(record.row())
+                    record = None
                 at += len(piece)
             names = [x.split()[0] for x in _RECORD.split(", ")]
             kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3, pa.int64(), pa.string(), pa.binary()]
