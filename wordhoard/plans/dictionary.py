@@ -124,12 +124,12 @@ def lookup_term(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAU
 
 
 def compact_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per word, the union of all its records, written as a new store
-    generation in one job commit and returned from it."""
+    """``word, count, documents``: the dictionary store after its records were replaced by
+    one per word, the union of all its records."""
     run = fresh_dir(spark, "compact_dictionary")
-    compacted = union_view(read_table(spark, folder, "dictionary_records"))
-    compacted.repartitionByRange("word").sortWithinPartitions("word").write.parquet(f"{run}/store")
-    return spark.read.schema("word string, count bigint, documents array<string>").parquet(f"{run}/store")
+    store = DictionaryStore.create(spark, f"{run}/store", base=read_table(spark, folder, "dictionary_records"))
+    store.compact()
+    return store.records().withColumn("count", F.col("count").cast("bigint"))
 
 
 def validate_dictionary_records(spark: SparkSession, folder: str) -> DataFrame:
