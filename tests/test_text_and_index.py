@@ -172,13 +172,16 @@ def test_store_union_view_and_rerun(spark):
     assert store.lookup(["play"]).count() == 6
 
 
-def test_sharded_records_merge_back(spark):
-    words = [(f"w{i % 7}", f"d{i}.txt") for i in range(300)]
+def test_records_of_common_words_are_split_and_merge_back(spark):
+    words = [("the", f"d{i}.txt") for i in range(300)] * 2 + [(f"w{i % 7}", f"d{i}.txt") for i in range(70)] + [("the", None), (None, "d1.txt")]
     postings = spark.createDataFrame(words, "word string, doc string")
-    whole = {(r["word"], tuple(r["documents"])) for r in ix.inverted_index(postings).collect()}
-    sharded = ix.sharded_index(postings, 5)
-    assert sharded.count() > 7 and max(r["count"] for r in sharded.collect()) < 300 // 7 + 1
-    assert {(r["word"], tuple(r["documents"])) for r in union_view(sharded).collect()} == whole
+    whole = {(r["word"], tuple(r["documents"])) for r in ix.inverted_index(postings.where("word is not null")).collect()}
+    records = ix.index_records(postings, longest=50)
+    kept = records.where("word is not null").collect()
+    assert all(r["count"] == len(r["documents"]) < 60 for r in kept)
+    assert sum(r["word"] == "the" for r in kept) == 12 and len(kept) == 12 + 7
+    assert {(r["word"], tuple(r["documents"])) for r in union_view(records).collect()} == whole
+    assert ix.index_records(postings.limit(0)).count() == 0
 
 
 def test_refresh_equals_full_build_for_any_cutoff(spark, data_dir):

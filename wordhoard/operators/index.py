@@ -57,16 +57,21 @@ def inverted_index(postings: DataFrame, word: str = "word", doc: str = "doc") ->
     )
 
 
-def sharded_index(postings: DataFrame, shards: int) -> DataFrame:
-    """Index records with each word's documents split over up to `shards` records
-    by a hash of the document name: ``word, count, documents`` where count is the
-    size of that record's list. A very common word then never needs one record
-    (or one task) holding every document; a store's union view on read merges the
-    shards back into the full list."""
-    shard = F.pmod(F.xxhash64(F.col("doc")), F.lit(int(shards)))
+def index_records(postings: DataFrame, longest: int = 100_000) -> DataFrame:
+    """Index records for a store: ``word, count, documents``, count being the length of
+    the record's list.
+
+    A word with more than `longest` postings gets several records, each with the documents
+    of one hash range, about `longest` or fewer. So no record and no task holds all
+    documents of a very common word; the union that a store's readers take is the full
+    list. The words are counted first, on the map side for the most part. Only the common
+    ones are broadcast: at most one for every `longest` postings."""
+    postings = postings.select("word", "doc").where(F.col("doc").isNotNull())
+    counted = postings.groupBy("word").agg(F.ceil(F.count(F.lit(1)) / longest).alias("parts")).where("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64("doc"), F.col("parts")), F.lit(0))
     return (
-        postings.where(F.col("doc").isNotNull())
-        .groupBy("word", shard.alias("_shard"))
+        postings.join(F.broadcast(counted), "word", "left")
+        .groupBy("word", part.alias("part"))
         .agg(F.sort_array(F.collect_set("doc")).alias("documents"))
         .select("word", F.size("documents").cast("bigint").alias("count"), "documents")
     )

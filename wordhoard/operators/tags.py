@@ -57,13 +57,12 @@ def aligned_pair_counts(tagged: DataFrame, pos: str = "pos_tags", ner: str = "ne
 
 
 def token_pair_counts(tokens: DataFrame, doc: str, pos: str = "pos", ner: str = "ner") -> DataFrame:
-    """Cartesian pair counts from a token table (one row per token): per document,
-    a POS histogram joined to a NER histogram on the document, products summed."""
-    ph = tokens.groupBy(doc, F.col(pos).alias("pos")).agg(F.count(F.lit(1)).alias("pc"))
-    nh = tokens.groupBy(doc, F.col(ner).alias("ner")).agg(F.count(F.lit(1)).alias("nc"))
-    return ph.join(nh, doc).groupBy("pos", "ner").agg(
-        F.sum(F.col("pc") * F.col("nc")).cast("bigint").alias("count")
-    )
+    """Cartesian pair counts from a token table (one row per token). One shuffle brings
+    the tags of each document together, null ones included; they are then counted inside
+    the document's row. Tokens without a document do not count."""
+    tags = F.collect_list(F.struct(F.col(pos).alias("pos"), F.col(ner).alias("ner")))
+    tagged = tokens.where(F.col(doc).isNotNull()).groupBy(doc).agg(tags.alias("tags"))
+    return pair_counts(tagged.select("tags.pos", "tags.ner"), "pos", "ner")
 
 
 def top_pairs(counts: DataFrame, k: int = 20) -> DataFrame:

@@ -39,6 +39,11 @@ def corpus_postings(spark: SparkSession, folder: str) -> DataFrame:
     return ix.file_words(ix.clean_files(corpus_files(spark, folder))).select("word", "doc")
 
 
+def corpus_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest corpus as records for a dictionary store, common words in several."""
+    return ix.index_records(corpus_postings(spark, folder))
+
+
 def scan_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per path, its latest landed version: ``path, doc, text``."""
     return corpus_files(spark, folder).select("path", "doc", "text")

@@ -9,7 +9,7 @@ from wordhoard.functions.text import base_name
 from wordhoard.operators import search as sr
 from wordhoard.operators.validate import dictionary_record_problems
 from wordhoard.operators.index import distinct_postings
-from wordhoard.plans.corpus import clean_documents, corpus_index
+from wordhoard.plans.corpus import clean_documents, corpus_records
 from wordhoard.sources.dictionary import (
     RECORD_SCHEMA,
     DictionaryStore,
@@ -83,9 +83,10 @@ def search_after_export_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Append the corpus index's records to a new dictionary store, sorted by word,
-    and return the store's records (``word, count, documents``)."""
+    and return the store's records (``word, count, documents``). Very common words have
+    several records."""
     store = DictionaryStore.create(spark, f"{fresh_dir(spark, 'sink_dictionary')}/store")
-    store.append(corpus_index(spark, folder))
+    store.append(corpus_records(spark, folder))
     return store.records()
 
 
