@@ -312,6 +312,23 @@ def test_linked_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in odd)
 
 
+@pytest.mark.parametrize("block", [7, 64])
+def test_crowded_lists_are_compared_in_tiles(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK", block)
+    monkeypatch.setattr(vectors, "TASK_BYTES", 1)
+    r = np.random.default_rng(8)
+    centre = r.normal(size=(3, 8))
+    unit = np.concatenate([c + r.normal(size=(n, 8)) * 0.25 for c, n in zip(centre, (90, 40, 5))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id bigint, embedding array<double>")
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    found = {x["vec_id"]: x for x in vectors.near_duplicates(df, 0.9, nearest=30, shared=1).collect()}
+    assert [found[i]["n_links"] for i in range(len(unit))] == (linked.sum(axis=1) - 1).tolist()
+    least = reach(list(range(len(unit))), lambda a, b: linked[a, b])
+    assert {i: found[i]["component_id"] for i in range(len(unit))} == least
+    assert vectors.near_duplicates(df.limit(0), 0.9).collect() == []
+
+
 def test_subwords_equal_the_library(spark, texts):
     model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
     library = SentencePieceProcessor(model_proto=model)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from wordhoard.llm.components import connected_components
 from wordhoard.sources.workspace import checkpointed
 
-BLOCK = 1024
-MOST_PIVOTS = 8192
+BLOCK = 1024  # vectors compared with as many others at once
+TASK_BYTES = 1 << 26  # vectors of one block of a pivot's list
 
 
 def _unit(rows: list, size: int) -> np.ndarray:
@@ -45,11 +45,12 @@ def spread_out(pivots: np.ndarray, cosine: float) -> np.ndarray:
 
 def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """``id, n, unit, pivots``: the vector at length 1 and its nearest pivots in order."""
+    rows = max(1, min(BLOCK, (1 << 22) // len(pivots)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 unit = _unit(part.column(2).to_pylist(), pivots.shape[1])
                 near = unit @ pivots.T
                 top = np.argpartition(-near, nearest - 1, axis=1)[:, :nearest]
@@ -64,11 +65,34 @@ def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> Data
 
 
 def _compare(cosine: float, shared: int):
-    """Links among the vectors of two blocks of a pivot's list, each pair counted only
-    in the list of the first pivot that both have."""
+    """Links among the vectors of two blocks of a pivot's list, worked out tile by tile."""
+    tile = _compare_tile(cosine, shared)
 
     def run(key: tuple, group: pa.Table) -> pa.Table:
         pivot, left, right = (k.as_py() for k in key)
+        block = group["block"].to_numpy()
+        tiles = [
+            [group.take(at[i : i + BLOCK]) for i in range(0, len(at), BLOCK)]
+            for at in (np.flatnonzero(block == left), np.flatnonzero(block == right))
+        ]
+        found = [pa.table({c: pa.array([], pa.int64()) for c in ("id", "links", "to")})]
+        for i, a in enumerate(tiles[0]):
+            for b in tiles[1][i + 1 :] if left == right else tiles[1]:
+                found.append(tile(pivot, pa.concat_tables([a, b]), len(a)))
+            if left == right:
+                found.append(tile(pivot, a, 0))
+        return pa.concat_tables(found)
+
+    return run
+
+
+def _compare_tile(cosine: float, shared: int):
+    """Links between the first rows of a table and the rest, or among all rows if none are
+    set apart as first. Each pair counts only in the list of the first pivot that both
+    vectors have."""
+
+    def run(pivot: int, group: pa.Table, first: int) -> pa.Table:
+        left, right = 0, int(first > 0)
         ids, weight = group["id"].to_numpy(), group["n"].to_numpy()
         unit = np.frombuffer(b"".join(group["unit"].to_pylist()), float).reshape(len(ids), -1)
         lists = np.array(group["pivots"].to_pylist())
@@ -76,7 +100,7 @@ def _compare(cosine: float, shared: int):
         has = np.zeros((len(ids), len(names)), np.float32)
         has[np.arange(len(ids))[:, None], column.reshape(lists.shape)] = 1
         before = has[:, names < pivot]
-        block = group["block"].to_numpy()
+        block = (np.arange(len(ids)) >= first).astype(int) if first else np.zeros(len(ids), int)
         links, least = np.zeros(len(ids), np.int64), ids.copy()
         other = np.flatnonzero(block == right)
         for rows in np.array_split(np.flatnonzero(block == left), max(1, len(ids) // BLOCK)):
@@ -121,14 +145,17 @@ def _bridges(ids, unit, has, before, block, left, right, least, cosine, shared)
 
 
 def near_duplicates(
-    table: DataFrame, cosine: float, key: str = "vec_id", vector: str = "embedding", nearest: int = 8, shared: int = 2
+    table: DataFrame, cosine: float, key: str = "vec_id", vector: str = "embedding", nearest: int | None = None, shared: int = 2
 ) -> DataFrame:
     """``key, n_links, component_id, kept`` of every row: how many other rows it is linked
     to, the smallest key it reaches over links, and whether that is its own.
 
     Rows are linked if their cosine, in double precision, is at least `cosine` and they
     have at least `shared` of their `nearest` pivots in common. The pivots are a sample
-    of about twice the square root of the number of vectors, 8,192 at most. Equal
+    of about twice the square root of the number of vectors, so both they and the lists
+    grow with that root. By default a vector has as many nearest pivots as their number
+    has binary digits, 8 at least: with a fixed number, ever fewer pairs would meet as the
+    pivots get more. Equal
     vectors are compared once. Null and zero vectors and those with a null or
     non-finite component link with nothing; shorter vectors count as filled up with
     zeros."""
@@ -140,12 +167,13 @@ def near_duplicates(
     count, size = distinct.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     if not count:
         return rows.select(F.col("key").alias(key), F.lit(0).cast("bigint").alias("n_links"), F.col("key").alias("component_id"), F.lit(True).alias("kept"))
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(min(MOST_PIVOTS, math.ceil(2 * math.sqrt(count)))).select("vector").collect()
+    sample = distinct.orderBy(F.xxhash64("vector")).limit(math.ceil(2 * math.sqrt(count))).select("vector").collect()
     pivots = spread_out(_unit([r["vector"] for r in sample], size), cosine)
-    nearest = min(nearest, len(pivots))
+    nearest = min(nearest or max(8, math.ceil(math.log2(len(pivots)))), len(pivots))
+    together = max(BLOCK, min(16 * BLOCK, TASK_BYTES // (8 * size)))
     described = checkpointed(nearest_pivots(distinct, pivots, nearest))
     lists = described.select("*", F.explode("pivots").alias("pivot"))
-    sizes = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sizes = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / together).cast("int").alias("blocks"))
     dealt = lists.join(F.broadcast(sizes), "pivot").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     tasks = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "pivot", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"), "block", "id", "n", "unit", "pivots"
