@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from wordhoard.llm import components, convnet, packing, rules, sharding, simhash, substring, subwords, urls, vectors, warc
+from wordhoard.llm import components, convnet, labelled, packing, rules, sharding, simhash, substring, subwords, urls, vectors, warc
 from wordhoard.llm.words import window_hashes, word_bounds, word_hashes
 
 DOCS = "doc_id bigint, text string"
@@ -297,6 +298,25 @@ def test_url_trees_learn_from_labels(spark):
     assert all((r["verdict"] == "block") == (r["page_id"] % 3 == 0) for r in found)
 
 
+def test_trees_judge_hosts_that_they_have_not_seen(spark):
+    rows = [(f"http://{'win-' if i % 4 == 0 else ''}site{i // 4}.{'net' if i % 4 == 0 else 'org'}/{i}", int(i % 4 == 0)) for i in range(400)]
+    found = {r["label"]: (r["n_urls"], r["n_right"]) for r in urls.accuracy_on_new_hosts(spark.createDataFrame(rows, "url string, label int")).collect()}
+    assert sorted(found) == [0, 1] and all(right == n < 200 for n, right in found.values())
+
+
+def test_samples_hold_long_texts_and_stay_within_their_bytes(spark):
+    docs = spark.createDataFrame([(i, "x" * (300_000 if i < 5 else i), i) for i in range(40)] + [(40, None, 1), (None, "y", 1)], "doc_id long, text string, label int")
+    marks = spark.createDataFrame([(i, i % 2) for i in range(41)] + [(7, None), (None, 1)], "doc_id long, quality int")
+    texts = labelled.labelled_texts(docs, marks, "quality", 100)
+    free = {i for i in range(40) if zlib.crc32(str(i).encode()) % 5}
+    assert {r["doc_id"] for r in texts.collect()} == free
+    every = labelled.collect_texts(texts, 10_000_000)
+    assert sorted(len(t) for t, _ in every) == sorted(300_000 if i < 5 else i for i in free)
+    some = labelled.collect_texts(texts, 301_000)
+    assert sum(len(t) for t, _ in some) <= 301_000 and len(some) == len(free) - sum(i < 5 for i in free) + 1
+    assert labelled.collect_texts(texts.limit(0), 10) == []
+
+
 def test_linked_vectors(spark):
     r = np.random.default_rng(6)
     base = r.normal(size=(40, 16))

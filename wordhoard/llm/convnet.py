@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wordhoard.llm.attach import attach_from_text
-from wordhoard.llm.labelled import training_sample
+from wordhoard.llm.labelled import collect_texts, labelled_texts
 from wordhoard.llm.words import text_bytes
 
 CHUNK = 1 << 15
@@ -94,13 +94,15 @@ class ByteConvNet:
         return self
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 2000, max_bytes: int = 20_000) -> ByteConvNet:
-    """Fit on at most `rows` labelled documents of up to `max_bytes`, none held out.
-    Without both labels among them the network stays as it starts, near one half."""
-    sample = training_sample(docs, labels, label, rows, max_bytes).collect()
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 2000, total_bytes: int = 16_000_000
+) -> ByteConvNet:
+    """Fit on at most `rows` labelled documents with `total_bytes` of text together, none
+    held out. Without both labels among them the network stays as it starts, near one half."""
+    sample = collect_texts(labelled_texts(docs, labels, label, rows), total_bytes)
     net = ByteConvNet.new()
-    if len({r["label"] for r in sample}) == 2:
-        net.fit([r["text"].encode() for r in sample], [r["label"] for r in sample])
+    if len({label for _, label in sample}) == 2:
+        net.fit([text.encode() for text, _ in sample], [label for _, label in sample])
     return net
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordhoard.llm.attach import attach_from_text
-from wordhoard.llm.labelled import training_sample
+from wordhoard.llm.labelled import labelled_texts
 from wordhoard.llm.words import Texts, mix, text_blocks, window_hashes, word_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
@@ -141,10 +141,11 @@ def learn_decision_list(x: dict[str, np.ndarray], bad: np.ndarray, precision: fl
     return rules
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 6000, max_bytes: int = 200_000) -> list[list[Condition]]:
-    """Learn the list from at most `rows` labelled documents of up to `max_bytes`, none
-    of them held out. Only their counts reach the driver."""
-    sample = text_statistics(training_sample(docs, labels, label, rows, max_bytes)).where(~base_failed()).select("label", "counts.*").collect()
+def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 6000) -> list[list[Condition]]:
+    """Learn the list from at most `rows` labelled documents, none of them held out. Only
+    their counts reach the driver, so the texts may have any length."""
+    counted = text_statistics(labelled_texts(docs, labels, label, rows)).where(~base_failed())
+    sample = counted.orderBy(F.xxhash64("doc_id"), "doc_id", "counts").select("label", "counts.*").limit(rows).collect()
     x = {
         k: np.array([r[a] / max(r[b], 1) for r in sample], float) for k, (a, b) in FEATURES.items()
     }

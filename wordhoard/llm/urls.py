@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordhoard.sources.workspace import checkpointed
+
 FEATURES = ["chars", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "suffix_blocked"]
 Rule = tuple[str, str]  # "allow" or "block", host and path
 
@@ -84,20 +86,26 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame, key: st
     ruled = parts.withColumns({"host": url_host("url"), "path": url_path("url")}).withColumns({"rule": text, "ruled": verdict})
     known = labelled.select("url", F.col("label").cast("double").alias("label")).where("url is not null and label in (0, 1)")
     known = known.orderBy(F.xxhash64("url"), "url").limit(rows).withColumns({"host": url_host("url"), "path": url_path("url")})
-    known = lexical_features(known).cache()
-    try:
-        suffixes = known.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("blocked")).collect()
-        blocked, score = F.lit(0.5), F.lit(0.0)
-        if suffixes:
-            shares = F.create_map(*[F.lit(x) for r in suffixes for x in (r["suffix"], r["blocked"])])
-            blocked = F.coalesce(F.element_at(shares, F.col("suffix")), F.lit(0.5))
-        judged = lexical_features(ruled).withColumn("suffix_blocked", blocked)
-        if known.select("label").distinct().count() == 2:
-            assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-            model = GBTClassifier(maxIter=trees, maxDepth=3, seed=11).fit(assembler.transform(known.withColumn("suffix_blocked", blocked)))
-            judged = model.transform(assembler.transform(judged))
-            score = vector_to_array("probability")[1]
-    finally:
-        known.unpersist()
+    known = checkpointed(lexical_features(known))
+    suffixes = known.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"))
+
+    def featured(found: DataFrame) -> DataFrame:
+        return found.join(F.broadcast(suffixes), "suffix", "left").fillna(0.5, ["suffix_blocked"])
+
+    judged, score = ruled, F.lit(0.0)
+    if known.select("label").distinct().count() == 2:
+        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        model = GBTClassifier(maxIter=trees, maxDepth=3, seed=11).fit(assembler.transform(featured(known)))
+        judged = model.transform(assembler.transform(featured(lexical_features(ruled))))
+        score = vector_to_array("probability")[1]
     learned = F.when(score > 0.5, "block").otherwise("allow")
     return judged.select(F.col("key").alias(key), "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), score.alias("block_score"))
+
+
+def accuracy_on_new_hosts(labelled: DataFrame) -> DataFrame:
+    """``label, n_urls, n_right`` on a fifth of the hosts, chosen by hash, after learning
+    from the URLs of the other hosts only."""
+    new = F.pmod(F.xxhash64(url_host("url")), F.lit(5)) == 0
+    judged = judge_urls(labelled.where(new), [], labelled.where(~new), key="url")
+    right = (F.col("verdict") == "block") == (F.col("label") == 1)
+    return labelled.where(new).join(judged, "url").groupBy("label").agg(F.count("*").alias("n_urls"), F.count_if(right).alias("n_right"))
