@@ -7,7 +7,7 @@ import random
 import pytest
 
 from wordhoard.operators import matching
-from wordhoard.operators.search import different_queries, format_matches, match_all_terms, match_counts, query_terms
+from wordhoard.operators.search import different_queries, format_matches, match_all_terms, match_counts, match_phrases, query_terms
 
 
 def plan(df) -> str:
@@ -41,3 +41,14 @@ def test_queries_with_the_same_terms_share_one_answer(spark):
     assert dict(map(tuple, lines)) == {1: "x", 2: "x", 3: "", 4: "", 5: "", 6: "x, y", 7: "x"}
     counts = match_counts(queries, query_terms(queries), few).collect()
     assert sorted(map(tuple, counts)) == [(1, 2, 1), (2, 2, 1), (3, 1, 0), (4, 0, 0), (5, 0, 0), (6, 1, 2), (7, 2, 1)]
+
+
+def test_phrases_are_found_within_blocks(spark, small_blocks):
+    r = random.Random(3)
+    files = [(f"g{i}/{i % 40}", str(i % 40), " ".join(r.choices("abc", k=r.randrange(0, 9)))) for i in range(60)]
+    phrases = {i: " ".join(r.choices("abcx", k=r.randrange(1, 5))) for i in range(80)}
+    asked = spark.createDataFrame(list(phrases.items()), "query_id long, phrase string")
+    found = match_phrases(asked, spark.createDataFrame(files, "path string, doc string, cleaned string"))
+    expected = sorted({(i, doc) for i, phrase in phrases.items() for _, doc, text in files if f" {phrase} " in f" {text} "})
+    assert sorted(map(tuple, found.collect())) == expected
+    assert "MapInArrow" in plan(found)
