@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordhoard.operators import matching
+from wordhoard.operators.ranking import best_matches
 from wordhoard.operators.search import different_queries, format_matches, match_all_terms, match_counts, match_phrases, query_terms
 
 
@@ -43,6 +45,17 @@ def test_queries_with_the_same_terms_share_one_answer(spark):
     assert sorted(map(tuple, counts)) == [(1, 2, 1), (2, 2, 1), (3, 1, 0), (4, 0, 0), (5, 0, 0), (6, 1, 2), (7, 2, 1)]
 
 
+def test_only_the_best_of_each_block_are_ranked(spark, small_blocks):
+    files = [(f"g/{i}", f"{i:02}.txt", "a " * (i % 9 + 1) + "b") for i in range(60)]
+    terms = spark.createDataFrame([(1, "a"), (2, "b"), (2, "a")], "query_id long, term string")
+    cleaned = spark.createDataFrame(files, "path string, doc string, cleaned string")
+    ranked = best_matches(terms, cleaned, k=2)
+    assert "MapInArrow" in plan(ranked)
+    every = best_matches(terms, cleaned, k=100).where(F.col("rank") <= 2)
+    assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, every.collect()))
+    assert ranked.count() == 4
+
+
 def test_phrases_are_found_within_blocks(spark, small_blocks):
     r = random.Random(3)
     files = [(f"g{i}/{i % 40}", str(i % 40), " ".join(r.choices("abc", k=r.randrange(0, 9)))) for i in range(60)]
