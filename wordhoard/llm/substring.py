@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wordhoard.llm.words import text_blocks, text_bytes, window_hashes, word_bounds, word_hashes
 from wordhoard.sources.workspace import fresh_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20  # of text whose windows are compared at once, in about 27 times that memory
 BUCKET_BYTES = 16 << 20  # of text per task that compares windows
 PARTS = 32  # tasks that a passage in very many documents is checked in
 _BUCKET = "bucket bigint, docs binary, marks binary, doc binary, start binary, size binary, hashes binary, source binary, source_mark binary, source_start binary"
