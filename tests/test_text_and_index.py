@@ -198,3 +198,14 @@ def test_refresh_equals_full_build_for_any_cutoff(spark, data_dir):
         cutoff = datetime(2026, month, 1, tzinfo=timezone.utc)
         got = refresh_index(spark, newsfiles, cutoff, fresh_dir(spark, "test_refresh"))
         assert {(r["word"], r["count"], tuple(r["documents"])) for r in got.collect()} == full, cutoff
+
+
+def test_only_files_that_share_a_name_are_compared(spark):
+    texts = [("g/1.txt", "1.txt", "a b a"), ("h/1.txt", "1.txt", "b c"), ("g/2.txt", "2.txt", "a a"), ("g/3.txt", "3.txt", "")]
+    many = [(f"g/{i}", f"{i}", " ".join(f"{chr(97 + i % 26)}{'x' * j}" for j in range(200))) for i in range(500)]
+    files = spark.createDataFrame(texts + many, "path string, doc string, cleaned string")
+    pairs = ix.distinct_postings(files)
+    assert sorted(tuple(r) for r in pairs.where("doc like '%.txt'").collect()) == [("a", "1.txt"), ("a", "2.txt"), ("b", "1.txt"), ("c", "1.txt")]
+    assert pairs.count() == 4 + 500 * 200
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Aggregate") == 1

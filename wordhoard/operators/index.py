@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordhoard.functions.text import clean_document
+from wordhoard.sources.workspace import checkpointed
 
 
 def clean_files(files: DataFrame) -> DataFrame:
@@ -39,8 +40,14 @@ def file_words(cleaned: DataFrame) -> DataFrame:
 
 
 def distinct_postings(cleaned: DataFrame) -> DataFrame:
-    """Distinct ``word, doc`` pairs of the cleaned corpus."""
-    return file_words(cleaned).select("word", "doc").distinct()
+    """Distinct ``word, doc`` pairs of the cleaned corpus.
+
+    A file whose name no other file has gives each of its pairs once. So only the words of
+    files that share a name are brought together, which takes much memory per word."""
+    shared = cleaned.groupBy("doc").agg(F.count(F.lit(1)).alias("files")).where("files > 1").select("doc", F.lit(True).alias("shared"))
+    files = checkpointed(cleaned.join(shared, "doc", "left"))
+    alone = file_words(files.where("shared is null")).select("word", "doc")
+    return alone.unionByName(file_words(files.where("shared")).select("word", "doc").distinct())
 
 
 def inverted_index(postings: DataFrame, word: str = "word", doc: str = "doc") -> DataFrame:
