@@ -43,6 +43,15 @@ def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(int(size.sum())) + np.repeat(first - begin, size)
 
 
+def _repeated(key: np.ndarray) -> np.ndarray:
+    """The rows, in order, whose key occurs more than once."""
+    order = np.argsort(key)
+    key = key[order]
+    same = np.zeros(len(key) + 1, bool)
+    same[1:-1] = key[1:] == key[:-1]
+    return np.sort(order[same[1:] | same[:-1]])
+
+
 def _earliest(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows whose key also occurs with a smaller doc, and the row where the smallest has it."""
     order = np.argsort(key, kind="stable")
@@ -62,7 +71,7 @@ def _stretches(rows, source, piece, doc, mark, at) -> tuple[np.ndarray, np.ndarr
     order = np.argsort(rows)
     rows, source = rows[order], source[order]
     new = np.ones(len(rows), bool)
-    new[1:] = (np.diff(rows) != 1) | (np.diff(piece[rows]) != 0) | (np.diff(at[source]) != 1)
+    new[1:] = (np.diff(at[rows]) != 1) | (np.diff(piece[rows]) != 0) | (np.diff(at[source]) != 1)
     new[1:] |= (np.diff(doc[source]) != 0) | (np.diff(mark[source]) != 0)
     first, size = _runs(new)
     return rows[first], size, source[first]
@@ -156,9 +165,12 @@ def _compare(group: pa.Table) -> pa.Table:
             parts.append([*own, np.frombuffer(r["hashes"], np.uint64)])
     if parts:
         docs, marks, start, size, hashes = (np.concatenate(x) for x in zip(*parts))
-        piece = np.repeat(np.arange(len(size)), size)
-        docs, marks, at = docs[piece], marks[piece], _spread(start, size)
-        late, source = _earliest(hashes, docs, at)
+        # Most windows are found once. Only the others get a document and a place each.
+        rows = _repeated(hashes)
+        begin = np.cumsum(size) - size
+        piece = np.searchsorted(begin, rows, "right") - 1
+        docs, marks, at = docs[piece], marks[piece], start[piece] + rows - begin[piece]
+        late, source = _earliest(hashes[rows], docs, at)
         found, size, source = _stretches(late, source, piece, docs, marks, at)
         out.append([docs[found], marks[found], at[found], size, docs[source], marks[source], at[source]])
     columns = [np.concatenate(x).astype(np.int64) for x in zip(*out)]
