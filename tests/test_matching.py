@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordhoard.operators import matching
 from wordhoard.operators.ranking import best_matches
-from wordhoard.operators.search import different_queries, format_matches, match_all_terms, match_counts, match_phrases, query_terms
+from wordhoard.operators.search import count_all_terms, different_queries, format_matches, match_all_terms, match_counts, match_phrases, query_terms
 
 
 def plan(df) -> str:
@@ -33,6 +33,15 @@ def test_matches_leave_their_block_without_a_shuffle(spark, small_blocks):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_matches_are_counted_within_their_block(spark, small_blocks):
+    postings = spark.createDataFrame([(w, f"{i:02}") for i in range(60) for w in "abc"[: i % 3 + 1]], "word string, doc string")
+    queries = spark.createDataFrame([(1, "a"), (2, "b a"), (3, "c"), (4, "x"), (5, None)], "query_id long, query_text string")
+    parts = count_all_terms(query_terms(queries), postings)
+    assert len(parts.collect()) < 60
+    counts = match_counts(queries, query_terms(queries), parts).collect()
+    assert sorted(map(tuple, counts)) == [(1, 1, 60), (2, 2, 40), (3, 1, 20), (4, 1, 0), (5, 0, 0)]
+
+
 def test_queries_with_the_same_terms_share_one_answer(spark):
     texts = {1: "b a", 2: "A b a", 3: "c", 4: None, 5: "", 6: "a", 7: "B A"}
     queries = spark.createDataFrame(list(texts.items()), "query_id long, query_text string")
