@@ -24,6 +24,8 @@ from wordhoard.llm.words import text_bytes
 from wordhoard.sources.workspace import checkpointed, fresh_dir
 
 DIMENSIONS, BITS = 4, 8
+#: Texts encoded at a time. More take more memory and no less time.
+_AT_ONCE = 250
 #: How the tokenizer cuts a word before it merges.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Characters that normalization leaves as they are but for their case.
@@ -154,7 +156,7 @@ def _tokenize(tokenizer: str, end: int, vocabulary: int):
         table = word_ids(tokenizer)
         directions = np.random.default_rng(5).choice(np.array([-1, 1], np.int8), (max(vocabulary, end + 1), DIMENSIONS))
         for batch in batches:
-            for rows in (slice(i, i + 2000) for i in range(0, batch.num_rows, 2000)):
+            for rows in (slice(i, i + _AT_ONCE) for i in range(0, batch.num_rows, _AT_ONCE)):
                 ids, bounds = table.encode(text_bytes(batch.column(1)[rows]), end)
                 size = np.diff(bounds)
                 means = np.add.reduceat(directions[ids], bounds[:-1], axis=0, dtype=np.int64) / size[:, None]
