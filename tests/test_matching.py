@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordhoard.operators import matching
 from wordhoard.operators.ranking import best_matches
-from wordhoard.operators.search import count_all_terms, different_queries, format_matches, match_all_terms, match_counts, match_phrases, query_terms
+from wordhoard.operators.search import count_all_terms, different_queries, format_matches, match_all_terms, match_counts, match_phrases, name_all_terms, query_terms
 
 
 def plan(df) -> str:
@@ -74,3 +74,16 @@ def test_phrases_are_found_within_blocks(spark, small_blocks):
     expected = sorted({(i, doc) for i, phrase in phrases.items() for _, doc, text in files if f" {phrase} " in f" {text} "})
     assert sorted(map(tuple, found.collect())) == expected
     assert "MapInArrow" in plan(found)
+
+
+def test_result_lines_are_joined_within_blocks_of_names(spark, small_blocks):
+    r = random.Random(4)
+    docs = {name: set(r.choices("abcd", k=3)) for name in [*(f"{i}.txt" for i in range(60)), "1", "1 x", "1, y", "é", "Z"]}
+    postings = spark.createDataFrame([(w, d) for d, words in docs.items() for w in words], "word string, doc string")
+    texts = {1: "a", 2: "b A", 3: "A b", 4: "a b c d", 5: "x", 6: None}
+    queries = spark.createDataFrame(list(texts.items()), "query_id long, query_text string")
+    parts = name_all_terms(query_terms(different_queries(queries)), postings)
+    n_matches = sum(set(t.lower().split()) <= words for t in (texts[1], texts[2]) for words in docs.values())
+    assert 2 < parts.count() < n_matches / 3
+    lines = dict(map(tuple, format_matches(queries, parts, keep_text=False).collect()))
+    assert lines == {i: ", ".join(sorted(d for d, words in docs.items() if t and set(t.lower().split()) <= words)) for i, t in texts.items()}
