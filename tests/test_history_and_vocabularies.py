@@ -38,6 +38,14 @@ def test_queries_see_the_versions_landed_by_then(spark):
     assert len(found) == len(expected) > 50 and set(map(tuple, found)) == expected
 
 
+def test_past_matches_leave_their_block_without_a_shuffle(spark):
+    log = spark.createDataFrame([(1, "a b", 7, START)], "query_id long, query_text string, session_id long, submitted_at timestamp")
+    files = spark.createDataFrame([("x/1.txt", "g", "a b", 3, START, START)], NEWSFILES)
+    found = match_as_of(log, query_terms(log), files)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+    assert [tuple(x) for x in found.collect()] == [(1, "1.txt")]
+
+
 def test_summaries_answer_for_any_groups(spark):
     groups = {"a": range(0, 30_000), "b": range(20_000, 50_000), "c": range(25_000, 26_000), "none": []}
     rows = [(g, str(i)) for g, numbers in groups.items() for i in numbers] + [("none", None), ("a", "5")]
