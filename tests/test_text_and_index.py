@@ -209,3 +209,12 @@ def test_only_files_that_share_a_name_are_compared(spark):
     assert pairs.count() == 4 + 500 * 200
     plan = pairs._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Union") and plan.count("Aggregate") == 1
+
+
+def test_shared_names_are_found_without_sorting_texts(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ix, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or df)
+    pairs = [("x/a.txt", "a.txt", "cat dog"), ("y/a.txt", "a.txt", "dog"), ("x/b.txt", "b.txt", "dog"), ("x/c.txt", "c.txt", "")]
+    found = ix.distinct_postings(spark.createDataFrame(pairs, "path string, doc string, cleaned string"))
+    assert sorted((r["word"], r["doc"]) for r in found.collect()) == [("cat", "a.txt"), ("dog", "a.txt"), ("dog", "b.txt")]
+    assert len(plans) == 1 and "ShuffledHashJoin" in plans[0]

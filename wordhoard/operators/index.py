@@ -45,7 +45,8 @@ def distinct_postings(cleaned: DataFrame) -> DataFrame:
     A file whose name no other file has gives each of its pairs once. So only the words of
     files that share a name are brought together, which takes much memory per word."""
     shared = cleaned.groupBy("doc").agg(F.count(F.lit(1)).alias("files")).where("files > 1").select("doc", F.lit(True).alias("shared"))
-    files = checkpointed(cleaned.join(shared, "doc", "left"))
+    # The names are few and small next to the texts, so only they are held in memory.
+    files = checkpointed(cleaned.join(shared.hint("shuffle_hash"), "doc", "left"))
     alone = file_words(files.where("shared is null")).select("word", "doc")
     return alone.unionByName(file_words(files.where("shared")).select("word", "doc").distinct())
 
