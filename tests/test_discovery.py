@@ -9,7 +9,7 @@ import string
 from collections import Counter, defaultdict
 from datetime import date, datetime, timezone
 
-from wordhoard.operators.newsgroups import NewsgroupModel, accuracy
+from wordhoard.operators.newsgroups import NewsgroupModel, accuracy, article_words
 from wordhoard.operators.ranking import best_matches, closest_words
 from wordhoard.plans.discovery import newsgroup_topics
 from wordhoard.sources.tables import NEWSFILES
@@ -70,6 +70,14 @@ def test_closest_words_equal_a_full_comparison(spark):
     assert {x.term: (x.suggestion, x.distance) for x in found.collect()} == expected
 
 
+def test_words_of_an_article_are_counted_within_its_row(spark):
+    texts = {"a": "The cat, the CAT: the end", "b": "one", "c": "12 !", "d": None, "e": ""}
+    articles = spark.createDataFrame([(p, "pets", t) for p, t in texts.items()], "path string, newsgroup string, text string")
+    found = article_words(articles)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("a", "pets", "cat", 2), ("a", "pets", "end", 1), ("a", "pets", "the", 3), ("b", "pets", "one", 1)]
+
+
 def test_newsgroup_predictions(spark, tmp_path):
     older = [("1", "cats", "purr purr meow"), ("2", "cats", "meow sleep"), ("3", "dogs", "bark Bark sleep"), ("4", "empty", None)]
     newer = [("5", "cats", "Meow!"), ("6", "dogs", "bark, unheard-of"), ("7", "dogs", "sleep"), ("8", "fish", ""), ("9", "fish", None)]

@@ -7,14 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordhoard.functions.text import clean_document
+from wordhoard.functions.text import clean_document, split_words
 
 
 def article_words(articles: DataFrame) -> DataFrame:
     """``path, newsgroup, word, n``: how often each article (``path, newsgroup, text``)
     has each of its words."""
-    words = articles.select("path", "newsgroup", F.explode(F.split(clean_document("text"), " ")).alias("word"))
-    return words.where("word != ''").groupBy("path", "newsgroup", "word").agg(F.count(F.lit(1)).alias("n"))
+    words = articles.select("path", "newsgroup", F.sort_array(split_words(clean_document("text"))).alias("words"))
+    # Equal words lie together in the sorted list, so they are counted within the row.
+    places = F.slice(F.sequence(F.lit(0), F.size("words")), F.lit(1), F.size("words"))
+    starts = words.withColumn("starts", F.filter(places, lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1))))
+    ends = F.transform("starts", lambda _, i: F.coalesce(F.get("starts", i + 1), F.size("words")))
+    runs = starts.select("path", "newsgroup", "words", F.inline(F.arrays_zip(F.col("starts").alias("start"), ends.alias("end"))))
+    return runs.select("path", "newsgroup", F.get("words", F.col("start")).alias("word"), (F.col("end") - F.col("start")).cast("bigint").alias("n"))
 
 
 @dataclass
@@ -50,19 +55,20 @@ class NewsgroupModel:
         groups = self.spark.read.parquet(f"{self.path}/groups").collect()
         if not groups:
             return articles.select("path", "newsgroup", F.lit(None).cast("string").alias("predicted"))
-        known = article_words(articles).join(self.spark.read.parquet(f"{self.path}/words"), "word")
-        seen = known.groupBy("path").agg(F.sum("n").alias("known"))
-        weights = known.select("path", F.col("n").alias("times"), F.inline("groups")).groupBy("path", "newsgroup").agg(
-            F.sum(F.col("times") * F.col("weight")).alias("weight")
-        )
-        per_path = weights.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("newsgroup", "weight"))).alias("weights"))
-        scored = articles.select("path", "newsgroup").join(seen, "path", "left").join(per_path, "path", "left")
+        names = F.array(*[F.lit(g["newsgroup"]) for g in groups])
+        weights = F.map_from_entries(F.transform("groups", lambda x: F.struct(x["newsgroup"], x["weight"])))
+        words = self.spark.read.parquet(f"{self.path}/words").select("word", weights.alias("weights"))
+        words = words.select("word", F.transform(names, lambda g: F.coalesce(F.try_element_at("weights", g), F.lit(0.0))).alias("weights"))
+        # One row per article sums the weights of all newsgroups; a row for each would take
+        # many times the memory, as every task meets words of every article.
+        own = [F.sum(F.col("n") * F.get("weights", F.lit(i))).alias(f"own_{i}") for i in range(len(groups))]
+        known = article_words(articles).join(words.hint("shuffle_hash"), "word").groupBy("path").agg(F.sum("n").alias("known"), *own)
+        scored = articles.select("path", "newsgroup").join(known, "path", "left")
 
-        def score(g):
-            own = F.coalesce(F.try_element_at("weights", F.lit(g["newsgroup"])), F.lit(0.0))
-            return F.round(g["prior"] + own - F.coalesce("known", F.lit(0)) * g["unseen"], 6)
+        def score(i, g):
+            return F.round(g["prior"] + F.coalesce(f"own_{i}", F.lit(0.0)) - F.coalesce("known", F.lit(0)) * g["unseen"], 6)
 
-        ranked = [F.struct((-score(g)).alias("cost"), F.lit(g["newsgroup"]).alias("name")) for g in groups]
+        ranked = [F.struct((-score(i, g)).alias("cost"), F.lit(g["newsgroup"]).alias("name")) for i, g in enumerate(groups)]
         return scored.select("path", "newsgroup", F.array_min(F.array(*ranked))["name"].alias("predicted"))
 
 
